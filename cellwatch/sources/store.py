@@ -1,0 +1,74 @@
+"""Date-partitioned readings store: append, retention and cold compaction.
+
+The store is Parquet partitioned by ``date`` (UTC date of ``time``). Jobs
+never delete or overwrite folders they were given: maintenance writes a new
+copy (or a new part) and returns the frame readers should use, whose parts
+are selected by complementary predicates so no row is seen twice or missed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cellwatch.sources import tables
+
+STORE_SCHEMA = T.StructType(list(tables.READINGS_SCHEMA.fields) + [T.StructField("date", T.DateType())])
+
+
+def with_date(df: DataFrame, time_col: str = "time") -> DataFrame:
+    return df.withColumn("date", F.to_date(time_col))
+
+
+def append_readings(readings: DataFrame, store_path: str) -> None:
+    """Append readings to the store, partitioned by date. Rows are grouped by
+    date before writing so each task writes few partition files."""
+    (with_date(readings).repartition("date")
+     .write.mode("append").partitionBy("date").parquet(store_path))
+
+
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path)
+
+
+def retained(store: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Rows with time >= as_of - days. On a date-partitioned store the date
+    predicate prunes whole expired partitions at planning time and only the
+    boundary date is trimmed row by row."""
+    as_of_col = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else F.lit(as_of)
+    cutoff = as_of_col - F.make_interval(days=F.lit(days))
+    if "date" in store.columns:
+        store = store.where(F.col("date") >= F.to_date(cutoff))
+    return store.where(F.col("time") >= cutoff)
+
+
+def compact_cold(store: DataFrame, as_of, output_path: str | None, days: int = 7) -> DataFrame:
+    """Rewrite rows older than ``as_of - days`` clustered by battery then time
+    (zstd Parquet, one sorted run per date), leave newer rows untouched.
+
+    Returns the compacted table: the rewritten cold part unioned with the
+    untouched hot part. The two parts are selected by complementary
+    predicates, so every input row appears exactly once.
+    """
+    as_of_col = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else F.lit(as_of)
+    cutoff = as_of_col - F.make_interval(days=F.lit(days))
+    is_cold = F.coalesce(F.col("time") < cutoff, F.lit(False))
+    cold = store.where(is_cold)
+    hot = store.where(~is_cold)
+    if "date" not in cold.columns:
+        cold = with_date(cold)
+    # Range partitioning on (date, battery, time) gives balanced, sorted files
+    # even when one battery or one date dominates.
+    keys = ["date", "battery_id", "time", "seq"]
+    clustered = cold.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if output_path is None:
+        compacted_cold = clustered
+    else:
+        (clustered.write.mode("errorifexists").option("compression", "zstd")
+         .partitionBy("date").parquet(output_path))
+        compacted_cold = store.sparkSession.read.schema(STORE_SCHEMA).parquet(output_path)
+    cols = [c for c in store.columns]
+    if "date" not in cols:
+        compacted_cold = compacted_cold.drop("date")
+    return compacted_cold.select(*cols).unionByName(hot.select(*cols))

@@ -32,12 +32,12 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT or (isinstance(v, (pd.Timestamp, float)) and pd.isna(v)):
+    if v is pd.NA or v is pd.NaT or (isinstance(v, (pd.Timestamp, float)) and pd.isna(v)):
         return None
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return pd.Timestamp(v).to_datetime64()
-    if isinstance(v, (list, tuple, dict)):
-        return repr(v)
+    if isinstance(v, (list, tuple, dict)) or type(v).__name__ == "ndarray":
+        return repr([float(x) for x in v]) if not isinstance(v, dict) else repr(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
