@@ -331,3 +331,92 @@ def series_summary(spark: SparkSession, data_dir: str, start=OBSERVED_START,
     mean and maximum."""
     return series_summary_frame(tables.readings(spark, data_dir), tables.scores(spark, data_dir),
                                 start, end)
+
+
+# ------------------------------------------------------------ fleet insights
+
+def degradation_leaderboard_frame(readings: DataFrame, top: int = 20) -> DataFrame:
+    valid = readings.where(F.col("soc").between(0, 100) & F.col("soh").between(0, 100)
+                           & F.col("temperature").between(-40, 100))
+    per = (valid.groupBy("battery_id")
+           .agg(F.count(F.lit(1)).alias("readings"),
+                F.count_distinct("charge_cycles").alias("_levels"),
+                F.regr_slope(F.col("soh"), F.col("charge_cycles").cast("double")).alias("_slope"))
+           .where(F.col("_levels") >= 2))
+    best = per.orderBy(F.col("_slope").asc(), F.col("battery_id").asc()).limit(top)
+    # ``best`` holds at most ``top`` rows, so the final ranking is bounded.
+    w = Window.orderBy(F.col("_slope").asc(), F.col("battery_id").asc())
+    return best.select(F.row_number().over(w).alias("rank"), "battery_id",
+                       F.col("readings").cast("bigint").alias("readings"),
+                       (F.col("_slope") * 100).alias("soh_per_100_cycles"))
+
+
+def degradation_leaderboard(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The batteries whose SoH falls fastest per hundred charge cycles
+    (least-squares slope over valid readings)."""
+    return degradation_leaderboard_frame(tables.readings(spark, data_dir), top)
+
+
+def ingest_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of storage: readings, approximate p50/p95/p99 and exact
+    maximum of the delay from reading time to storage, in seconds."""
+    r = tables.readings(spark, data_dir)
+    delay = (F.unix_micros("created_at") - F.unix_micros("time")) / 1e6
+    qs = F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))
+    agg = (r.withColumn("_d", delay).groupBy(F.to_date("created_at").alias("day"))
+           .agg(F.count(F.lit(1)).alias("readings"), F.percentile_approx("_d", qs, accuracy).alias("_q"),
+                F.max("_d").alias("max_delay")))
+    return agg.select("day", F.col("readings").cast("bigint").alias("readings"),
+                      F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"),
+                      "max_delay")
+
+
+def hourly_active_batteries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and distinct batteries reporting per hour.
+
+    Computed exactly in two aggregation steps, (hour, battery) then hour, both
+    with map-side partial aggregation. At hourly granularity the pair set is
+    small next to the readings, and unlike a small-register sketch it keeps
+    every bucket within the allowed 5% (sketch collisions on buckets of a
+    handful of batteries exceed it).
+    """
+    r = tables.readings(spark, data_dir)
+    pairs = (r.groupBy(F.date_trunc("hour", "time").alias("bucket"), "battery_id")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    return (pairs.groupBy("bucket")
+            .agg(F.sum("_n").cast("bigint").alias("readings"),
+                 F.count(F.lit(1)).cast("bigint").alias("active_batteries")))
+
+
+STATUS_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION get_battery_health(
+    soc DOUBLE, soh DOUBLE, temperature DOUBLE, failure_prob DOUBLE)
+RETURNS STRING
+RETURN CASE
+  WHEN soc < 15 OR soh < 75 OR temperature > 60 OR coalesce(failure_prob, 0) > 0.7 THEN 'CRITICAL'
+  WHEN soc < 30 OR soh < 85 OR temperature > 45 OR coalesce(failure_prob, 0) > 0.3 THEN 'WARNING'
+  ELSE 'NORMAL' END
+"""
+
+
+def register_sql_surface(spark: SparkSession, data_dir: str) -> None:
+    """Register ``ev_telemetry`` (readings with joined predictions and status),
+    ``latest_battery_status``, ``ev_telemetry_hourly`` and the status function
+    ``get_battery_health`` for ad hoc SQL."""
+    r, s = tables.readings(spark, data_dir), tables.scores(spark, data_dir)
+    writeback_frame(r, s).createOrReplaceTempView("ev_telemetry")
+    latest_status_frame(r, s).createOrReplaceTempView("latest_battery_status")
+    hourly_rollup_frame(r, s).createOrReplaceTempView("ev_telemetry_hourly")
+    spark.sql(STATUS_FUNCTION_SQL)
+
+
+def sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the SQL surface and run a typical ad hoc query on it: the
+    latest status of each battery re-derived through the SQL function."""
+    register_sql_surface(spark, data_dir)
+    return spark.sql("""
+        SELECT battery_id, time, status,
+               get_battery_health(soc, soh, temperature, failure_probability) AS sql_status,
+               (SELECT count(*) FROM ev_telemetry_hourly h
+                 WHERE h.battery_id = l.battery_id) AS hourly_rows
+        FROM latest_battery_status l""")
