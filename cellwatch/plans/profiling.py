@@ -347,20 +347,19 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_metrics(pairs, "failure_class", "Failure_Probability")
 
 
-def exact_auc(scored: DataFrame, score: str, label: str, buckets: int = 100000) -> DataFrame:
+def exact_auc(scored: DataFrame, score: str, label: str, buckets: int = 10000) -> DataFrame:
     """Exact ROC AUC with ties counted one half, without a global sort.
 
     Lines are aggregated per distinct score into (positives, negatives); a
-    blocked running sum over scores (bucketed by value) gives the negatives
+    blocked running sum over scores (blocks of width 1/buckets) gives the negatives
     strictly below each score. AUC = sum(pos * (neg_below + neg / 2)) / (P N).
     """
     per_score = (scored.groupBy(F.col(score).alias("s"))
                  .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
                  .withColumn("_all", F.lit(0)))
-    lo_hi = per_score.agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
-    lo, hi = lo_hi.select("lo").scalar(), lo_hi.select("hi").scalar()
-    width = F.when(hi > lo, (hi - lo) / buckets).otherwise(F.lit(1.0))
-    blocked = per_score.withColumn(S.BLOCK, F.floor((F.col("s") - lo) / width).cast("long"))
+    # Blocks only need to follow score order; a fixed grid keeps the plan
+    # free of extra passes to find the score range.
+    blocked = per_score.withColumn(S.BLOCK, F.floor(F.col("s") * buckets).cast("long"))
     ranked = S.series_scan(blocked, "_all", ["s"], sums={"neg_le": F.col("neg")})
     totals = ranked.agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),

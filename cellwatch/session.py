@@ -64,3 +64,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's RDD checkpoint folder at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df):
+    """Persist ``df`` and cut its logical plan where a shared checkpoint folder
+    is configured (reliable checkpoint: survives executor loss); otherwise
+    keep it persisted with its lineage."""
+    spark = df.sparkSession
+    try:
+        ensure_checkpoint_dir(spark)
+    except RuntimeError:
+        from pyspark.storagelevel import StorageLevel
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
