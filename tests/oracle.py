@@ -8,7 +8,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["readings", "scores", "telemetry_messages", "training_samples", "drive_signals"]
-SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "cellwatch", "plans", "sql")
+SQL_DIRS = [os.path.join(os.path.dirname(__file__), "..", "cellwatch", "plans", "sql"),
+            os.path.join(os.path.dirname(__file__), "..", "cellwatch", "streaming")]
 
 
 def duck(data_dir):
@@ -22,7 +23,9 @@ def duck(data_dir):
 
 
 def oracle_frame(data_dir, sql_name):
-    with open(os.path.join(SQL_DIR, f"{sql_name}.sql")) as fh:
+    path = next(os.path.join(d, f"{sql_name}.sql") for d in SQL_DIRS
+                if os.path.exists(os.path.join(d, f"{sql_name}.sql")))
+    with open(path) as fh:
         sql = fh.read()
     return duck(data_dir).execute(sql).df()
 
