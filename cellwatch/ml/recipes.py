@@ -78,7 +78,7 @@ def full_training_recipe(spark: SparkSession, data_dir: str, preset: str = "comp
     complete = P.drop_incomplete_frame(labelled, FE.MODEL_FEATURES)
     complete = complete.where(F.col("rul_target").isNotNull() & F.col("class_target").isNotNull())
     cleaned = P.range_filter_frame(complete)
-    data = materialize(cleaned.withColumn("split", P.split_column(M.SEED, 0.15, 0.2)))
+    data = materialize(M.spread(cleaned.withColumn("split", P.split_column(M.SEED, 0.15, 0.2))))
     summary = data.agg(F.count(F.lit(1)).alias("n"), F.avg("rul_target").alias("mean_rul"),
                        F.avg("class_target").alias("positive_share")).first()
     log.info("training lines %s, mean remaining life %s, positive share %s",
@@ -100,7 +100,7 @@ def simple_training_recipe(spark: SparkSession, data_dir: str, preset: str = "co
     data = (kept.withColumn("class_target", (F.col("Failure_Probability") > 0.5).cast("long"))
             .where(F.col("RUL").isNotNull() & F.col("Failure_Probability").isNotNull())
             .withColumn("split", P.split_column(M.SEED, 0.2, 0.0)))
-    data = materialize(data)
+    data = materialize(M.spread(data))
     out = _fit_and_report(spark, data, FE.BASE_FEATURES, "RUL", "class_target", "standard",
                           preset, M.model_folder(spark, model_dir), "simple")
     data.unpersist()
