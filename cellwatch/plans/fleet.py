@@ -357,6 +357,50 @@ def degradation_leaderboard(spark: SparkSession, data_dir: str, top: int = 20) -
     return degradation_leaderboard_frame(tables.readings(spark, data_dir), top)
 
 
+# SoH (%) at which a pack is considered worn out.
+END_OF_LIFE_SOH = 80.0
+
+
+def capacity_forecast_frame(readings: DataFrame, start=OBSERVED_START, as_of=OBSERVED_END,
+                            end_of_life: float = END_OF_LIFE_SOH) -> DataFrame:
+    """Per battery, from valid readings timed in [start, as_of): the
+    least-squares SoH change per charge cycle, the cycles accumulated per day
+    (least-squares slope of the cycle counter over time), the newest SoH, and
+    when SoH reaches ``end_of_life`` at those rates.
+
+    Every statistic is an algebraic aggregate (regression sums and a max_by),
+    so a battery with a huge share of the readings is reduced map-side.
+    """
+    valid = readings.where(F.col("soc").between(0, 100) & F.col("soh").between(0, 100)
+                           & F.col("temperature").between(-40, 100)
+                           & (F.col("time") >= _ts(start)) & (F.col("time") < _ts(as_of)))
+    days = (F.unix_micros("time") - F.unix_micros(_ts(start))) / 86_400e6
+    per = (valid.groupBy("battery_id")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("readings"),
+                F.max_by("soh", F.struct("time", "seq")).alias("current_soh"),
+                F.regr_slope(F.col("soh"), F.col("charge_cycles").cast("double")).alias("soh_per_cycle"),
+                F.regr_slope(F.col("charge_cycles").cast("double"), days).alias("cycles_per_day")))
+    left = F.col("current_soh") - F.lit(end_of_life)
+    cycles_left = (F.when(left <= 0, F.lit(0.0))
+                   .when(F.col("soh_per_cycle") < 0, left / -F.col("soh_per_cycle")))
+    days_left = F.when(cycles_left == 0, F.lit(0.0)).when(F.col("cycles_per_day") > 0,
+                                                         cycles_left / F.col("cycles_per_day"))
+    out = (per.withColumn("cycles_to_end_of_life", cycles_left)
+           .withColumn("days_to_end_of_life", days_left))
+    end_date = F.to_date(F.timestamp_add("second", F.floor(F.col("days_to_end_of_life") * 86400).cast("bigint"),
+                                         _ts(as_of)))
+    return out.select("battery_id", "readings", "current_soh", "soh_per_cycle", "cycles_per_day",
+                      "cycles_to_end_of_life", "days_to_end_of_life",
+                      F.when(F.col("days_to_end_of_life") < 36500, end_date).alias("end_of_life_date"))
+
+
+def fleet_capacity_forecast(spark: SparkSession, data_dir: str, start=OBSERVED_START,
+                            as_of=OBSERVED_END) -> DataFrame:
+    """When each battery is projected to reach 80% SoH, from its SoH loss per
+    charge cycle and its recent cycling rate."""
+    return capacity_forecast_frame(tables.readings(spark, data_dir), start, as_of)
+
+
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per UTC day of storage: readings, approximate p50/p95/p99 and exact
     maximum of the delay from reading time to storage, in seconds."""
