@@ -112,3 +112,44 @@ def thermal_episodes_frame(readings: DataFrame, threshold: float = 45.0,
 def thermal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each battery's overheating episodes above 45 °C."""
     return thermal_episodes_frame(tables.readings(spark, data_dir))
+
+
+def charging_sessions_frame(readings: DataFrame, start="2025-06-01 00:00:00", as_of="2025-07-01 00:00:00",
+                            max_gap_s: float = 900.0, block_rows: int | None = None) -> DataFrame:
+    """Charging sessions per battery from the ``is_charging`` flag.
+
+    A session is a run of consecutive charging readings (in (time, seq)
+    order, reading times in [start, as_of)); a gap of more than ``max_gap_s``
+    seconds between two charging readings starts a new one. Energy is the
+    power of each non-first reading times the time since the previous one,
+    in kWh. Sessions are summarised by a partial aggregate, so a long session
+    never sits whole in one task before the shuffle.
+    """
+    window = (F.col("time") >= F.lit(start).cast("timestamp")) & (F.col("time") < F.lit(as_of).cast("timestamp"))
+    cols = ["battery_id", "time", "seq", "soc", "power_consumption", "is_charging"]
+    df = S.time_blocks(readings.where(window).select(*cols), "battery_id", target_rows=block_rows)
+    order = ["time", "seq"]
+    df = df.withColumn("_c", F.coalesce(F.col("is_charging"), F.lit(False)))
+    df = S.series_scan(df, "battery_id", order, previous={"_prev_t": F.col("time"), "_prev_c": F.col("_c")})
+    gap_micros = F.unix_micros("time") - F.unix_micros("_prev_t")
+    starts = F.col("_c") & (~F.coalesce(F.col("_prev_c"), F.lit(False)) | (gap_micros > max_gap_s * 1e6))
+    df = df.withColumn("_st", starts)
+    df = S.series_scan(df, "battery_id", order, sums={"_session": F.col("_st").cast("long")})
+    step = F.when(F.col("_st"), F.lit(0.0)).otherwise(
+        F.coalesce(F.col("power_consumption") * gap_micros / 3.6e12, F.lit(0.0)))
+    pos = F.struct("time", "seq")
+    sessions = (df.where("_c").groupBy("battery_id", "_session")
+                .agg(F.min(pos).alias("_first"), F.max("time").alias("end_time"),
+                     F.count(F.lit(1)).cast("bigint").alias("readings"),
+                     F.min_by("soc", pos).alias("start_soc"), F.max_by("soc", pos).alias("end_soc"),
+                     F.sum(step).alias("energy_kwh")))
+    return sessions.select("battery_id", F.col("_first.seq").alias("start_seq"),
+                           F.col("_first.time").alias("start_time"), "end_time", "readings",
+                           "start_soc", "end_soc", (F.col("end_soc") - F.col("start_soc")).alias("soc_gained"),
+                           "energy_kwh")
+
+
+def charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each battery's charging sessions: start, end, readings, SoC gained and
+    energy taken in (kWh, integrated from power)."""
+    return charging_sessions_frame(tables.readings(spark, data_dir))

@@ -20,6 +20,7 @@ QUERIES = {
     "charge_cycle_count": series.charge_cycle_count,
     "distance_traveled": series.distance_traveled,
     "thermal_episodes": series.thermal_episodes,
+    "charging_sessions": series.charging_sessions,
 }
 
 
@@ -45,6 +46,25 @@ def test_charge_cycle_example(spark):
     assert [r.charging for r in out] == [False, True, True, False, False, False]
 
 
+def test_charging_session_example(spark):
+    t0 = datetime(2025, 6, 1, 8)
+    minutes = [0, 1, 2, 3, 4, 30, 31, 32]
+    charging = [False, True, True, True, False, True, True, None]
+    soc = [40.0, 41.0, 45.0, 50.0, 50.0, 60.0, 62.0, 63.0]
+    rows = [(i, "B", t0 + timedelta(minutes=m), s, 7200.0, c)
+            for i, (m, c, s) in enumerate(zip(minutes, charging, soc))]
+    # Charging on the pre-reset clock stays out of the observed month.
+    rows.append((99, "B", datetime(2000, 1, 3), 10.0, 7200.0, True))
+    df = spark.createDataFrame(rows, "seq long, battery_id string, time timestamp, soc double, "
+                                     "power_consumption double, is_charging boolean")
+    out = series.charging_sessions_frame(df).orderBy("start_seq").collect()
+    assert [(r.start_seq, r.readings, r.soc_gained) for r in out] == [(1, 3, 9.0), (5, 2, 2.0)]
+    # 7.2 kW over two one-minute gaps is 0.24 kWh; one gap is 0.12 kWh.
+    assert [round(r.energy_kwh, 9) for r in out] == [0.24, 0.12]
+    split = series.charging_sessions_frame(df, max_gap_s=30.0).collect()
+    assert sorted(r.readings for r in split) == [1, 1, 1, 1, 1]
+
+
 def _ema_reference(xs, span):
     a = 2.0 / (span + 1)
     out, y = [], None
