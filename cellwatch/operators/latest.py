@@ -4,6 +4,11 @@
 only its newest row per key, so even a key holding a third of the table costs
 one small row per task in the shuffle. A ``row_number`` window would instead
 sort every row of that key in one task.
+
+The struct buffer makes Spark plan a sort-based aggregate (each task sorts
+its own split by key, spilling as needed). Packing the ordering into one
+decimal key instead gives a hash aggregate, but measured slower: the per-row
+38-digit decimal arithmetic costs more than the task-local sort.
 """
 
 from __future__ import annotations

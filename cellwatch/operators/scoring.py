@@ -18,8 +18,8 @@ SCORE_VALUES = ["rul_prediction", "failure_probability", "soh_prediction",
 def pick_scores(scores: DataFrame, values=None) -> DataFrame:
     """One row per (battery_id, reading_time): the winning score's values.
 
-    A hash aggregate with map-side partial ``max_by``, so a hot battery is
-    pre-reduced before the shuffle.
+    A map-side partial ``max_by`` (sort-based, see :mod:`.latest`), so a hot
+    battery is pre-reduced before the shuffle.
     """
     values = list(values or SCORE_VALUES)
     for needed in ("scored_at", "score_id"):
