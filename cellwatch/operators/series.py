@@ -71,18 +71,21 @@ def series_scan(df: DataFrame, key: str, order_cols: list[str], *,
     run = bw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     order = F.struct(*order_cols)
 
-    local = df
+    # New columns are added one projection per phase (not one withColumn
+    # each), so a wide scan costs one analysis of the plan, not dozens.
+    prior = bw.rowsBetween(Window.unboundedPreceding, -1)
+    block_cols = {}
     for out, e in sums.items():
-        local = local.withColumn(f"_ls_{out}", F.sum(e).over(run))
+        block_cols[f"_ls_{out}"] = F.sum(e).over(run)
     for out, e in ffill.items():
-        local = local.withColumn(f"_lf_{out}", F.last(e, ignorenulls=True).over(run))
-    prior = bw.rowsBetween(Window.unboundedPreceding, -1)
+        block_cols[f"_lf_{out}"] = F.last(e, ignorenulls=True).over(run)
     for out, e in ffill_before.items():
-        local = local.withColumn(f"_lb_{out}", F.last(e, ignorenulls=True).over(prior))
+        block_cols[f"_lb_{out}"] = F.last(e, ignorenulls=True).over(prior)
     if previous:
-        local = local.withColumn("_first_in_blk", F.row_number().over(bw) == 1)
+        block_cols["_first_in_blk"] = F.row_number().over(bw) == 1
         for out, e in previous.items():
-            local = local.withColumn(f"_lp_{out}", F.lag(e).over(bw))
+            block_cols[f"_lp_{out}"] = F.lag(e).over(bw)
+    local = df.withColumns(block_cols) if block_cols else df
 
     aggs = []
     for out, e in sums.items():
@@ -114,18 +117,19 @@ def series_scan(df: DataFrame, key: str, order_cols: list[str], *,
     carry = summary.select(*carries)
 
     joined = local.join(carry, [key, BLOCK], "left")
+    results = {}
     for out in sums:
         ls, c = F.col(f"_ls_{out}"), F.col(f"_c_{out}")
-        joined = joined.withColumn(out, F.when(ls.isNull(), c).otherwise(ls + F.coalesce(c, F.lit(0))))
+        results[out] = F.when(ls.isNull(), c).otherwise(ls + F.coalesce(c, F.lit(0)))
     for out in ffill:
-        joined = joined.withColumn(out, F.coalesce(F.col(f"_lf_{out}"), F.col(f"_c_{out}")))
+        results[out] = F.coalesce(F.col(f"_lf_{out}"), F.col(f"_c_{out}"))
     for out in ffill_before:
-        joined = joined.withColumn(out, F.coalesce(F.col(f"_lb_{out}"), F.col(f"_c_{out}")))
+        results[out] = F.coalesce(F.col(f"_lb_{out}"), F.col(f"_c_{out}"))
     for out in previous:
-        joined = joined.withColumn(out, F.when(F.col("_first_in_blk"), F.col(f"_c_{out}"))
-                                   .otherwise(F.col(f"_lp_{out}")))
+        results[out] = F.when(F.col("_first_in_blk"), F.col(f"_c_{out}")).otherwise(F.col(f"_lp_{out}"))
     for out in first_non_null:
-        joined = joined.withColumn(out, F.col(f"_c_{out}"))
+        results[out] = F.col(f"_c_{out}")
+    joined = joined.withColumns(results)
     outs = set(sums) | set(ffill) | set(previous) | set(first_non_null) | set(ffill_before)
     prefixes = ("_ls_", "_lf_", "_lp_", "_lb_", "_c_")
     helpers = [f"{p}{o}" for o in outs for p in prefixes]
@@ -138,8 +142,7 @@ def gap_fill_columns(df: DataFrame, key: str, order_cols: list[str], cols: list[
     scanned = series_scan(df, key, order_cols,
                           ffill={f"_ff_{c}": F.col(c) for c in cols},
                           first_non_null={f"_fnn_{c}": F.col(c) for c in cols})
-    for c in cols:
-        scanned = scanned.withColumn(c, F.coalesce(F.col(f"_ff_{c}"), F.col(f"_fnn_{c}")))
+    scanned = scanned.withColumns({c: F.coalesce(F.col(f"_ff_{c}"), F.col(f"_fnn_{c}")) for c in cols})
     return scanned.drop(*[f"_ff_{c}" for c in cols], *[f"_fnn_{c}" for c in cols])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.operators import series as S
+from cellwatch.session import materialize
 from cellwatch.sources import tables
 
 KEY, ORDER = "battery_id", "sample_id"
@@ -141,7 +142,9 @@ def _filled_inputs(df: DataFrame) -> DataFrame:
     df = with_blocks(normalized(df))
     wanted = ["soh_n", "chs_n", "Power_Consumption", "Battery_Temperature",
               "Battery_Voltage", "Battery_Current", "Charge_Cycles"]
-    return gap_filled(df, [c for c in wanted if c in df.columns])
+    # Every later series scan reads its input twice (rows and block carries);
+    # checkpointing the filled table keeps them from recomputing the fill.
+    return materialize(gap_filled(df, [c for c in wanted if c in df.columns]))
 
 
 def health_ema_frame(df: DataFrame) -> DataFrame:
@@ -219,17 +222,23 @@ DERIVED_FEATURES = ["soh_n", "chs_n", "soh_rate", "chs_rate", "overall_health",
 
 def feature_table_frame(raw: DataFrame, keep=("RUL", "Failure_Probability")) -> DataFrame:
     """Thirteen derived series features plus the seven model features,
-    gap-filled per battery; ``keep`` columns ride along unfilled."""
-    df = with_blocks(normalized(clean(raw)))
-    rates = degradation_rate_frame(clean(raw)).select(ORDER, "soh_rate", "chs_rate")
-    filled = gap_filled(df, ["soh_n", "chs_n", "SoC", *MODEL_FEATURES, "Ambient_Temperature"])
+    gap-filled per battery; ``keep`` columns ride along unfilled.
+
+    Each series scan reads its input twice (rows and block carries), so the
+    nested scans would multiply the reads of the training file; the table is
+    checkpointed to the shared folder after normalising, after filling and
+    before the last fill, so each stage reads the one before it once.
+    """
+    df = materialize(with_blocks(normalized(clean(raw))))
+    rates = degradation_rate_frame(df).select(ORDER, "soh_rate", "chs_rate")
+    filled = materialize(gap_filled(df, ["soh_n", "chs_n", "SoC", *MODEL_FEATURES, "Ambient_Temperature"]))
     heur = heuristic_frame(stress_frame(filled))
     feats = (heur.join(rates, ORDER, "left")
              .withColumn("overall_health", F.col("soh_n") * F.col("chs_n"))
              .withColumn("health_per_cycle", _div(F.col("overall_health"), F.col("Charge_Cycles")))
              .withColumn("power_per_cycle", _div(F.col("Power_Consumption"), F.col("Charge_Cycles"))))
-    feats = feats.select(ORDER, KEY, "_blk", *DERIVED_FEATURES,
-                         *[c for c in MODEL_FEATURES], *[F.col(k) for k in keep])
+    feats = materialize(feats.select(ORDER, KEY, "_blk", *DERIVED_FEATURES,
+                                     *[c for c in MODEL_FEATURES], *[F.col(k) for k in keep]))
     # Derived features can still hold NULLs (first-line rates, zero divisors):
     # the table is filled once more along each battery's series.
     out = S.gap_fill_columns(feats, KEY, [ORDER], DERIVED_FEATURES)
