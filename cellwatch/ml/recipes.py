@@ -95,7 +95,8 @@ def simple_training_recipe(spark: SparkSession, data_dir: str, preset: str = "co
     the failure label, split 80/20, standard-scale on train lines and fit both
     boosted models on the base features."""
     raw = tables.training_samples(spark, data_dir)
-    filled = FE.gap_filled(FE.clean(raw)).drop("_blk")
+    # The interquartile filter scans its input a few times per column.
+    filled = materialize(FE.gap_filled(FE.clean(raw)).drop("_blk"))
     kept = P.iqr_filter_frame(filled, FE.BASE_FEATURES)
     data = (kept.withColumn("class_target", (F.col("Failure_Probability") > 0.5).cast("long"))
             .where(F.col("RUL").isNotNull() & F.col("Failure_Probability").isNotNull())

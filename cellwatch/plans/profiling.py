@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.operators import series as S
+from cellwatch.operators.quantiles import exact_quantiles
 from cellwatch.plans.features import BASE_FEATURES, MODEL_FEATURES, clean, training_labels_frame
 from cellwatch.sources import tables
 
@@ -73,22 +74,25 @@ def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unpivot(counted, rows).where(F.col("missing") > 0)
 
 
+def _literal_array(values) -> F.Column:
+    return F.array(*[F.lit(v).cast("double") for v in values])
+
+
 def feature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample deviation, min, quartiles (linear interpolation) and
     max per feature over non-missing values, rounded to 4 decimals.
 
-    ``percentile`` is exact: its buffer holds each distinct value with a count,
-    merged across tasks; for very wide value domains use
-    :func:`feature_quantiles_approx`.
+    Quartiles are exact (:func:`exact_quantiles`: bounded brackets, never a
+    whole column in one task).
     """
     df = clean(tables.training_samples(spark, data_dir))
     aggs = []
     for c in BASE_FEATURES:
         aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"),
                  F.stddev_samp(c).alias(f"{c}__std"), F.min(c).alias(f"{c}__min"),
-                 F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
                  F.max(c).alias(f"{c}__max")]
-    stats = df.agg(*aggs)
+    quartiles = exact_quantiles(df, {c: F.col(c) for c in BASE_FEATURES}, [0.25, 0.5, 0.75])
+    stats = df.agg(*aggs).withColumns({f"{c}__q": _literal_array(quartiles[c]) for c in BASE_FEATURES})
     r = lambda e: F.round(e, 4)
     rows = [F.struct(F.lit(c).alias("feature"), F.col(f"{c}__n").cast("bigint").alias("count"),
                      r(F.col(f"{c}__mean")).alias("mean"), r(F.col(f"{c}__std")).alias("std"),
@@ -193,10 +197,10 @@ def iqr_filter_frame(raw: DataFrame, columns=None, exact: bool = True, accuracy:
     for c in columns:
         value = F.nanvl(F.col(c), F.lit(None).cast("double"))
         if exact:
-            qexpr = F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)))
+            q = exact_quantiles(raw.where(keep), {"q": value}, [0.25, 0.75])["q"]
         else:
             qexpr = F.percentile_approx(value, F.array(F.lit(0.25), F.lit(0.75)), accuracy)
-        q = raw.where(keep).agg(qexpr.alias("q")).first().q
+            q = raw.where(keep).agg(qexpr.alias("q")).first().q
         if q is None or q[0] is None:
             keep = keep & F.lit(False)
             continue
@@ -298,11 +302,9 @@ def standard_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_scaler_stats(df: DataFrame, features) -> DataFrame:
-    aggs = []
-    for c in features:
-        v = F.nanvl(F.col(c), F.lit(None).cast("double"))
-        aggs.append(F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"))
-    stats = df.agg(*aggs)
+    values = {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in features}
+    quartiles = exact_quantiles(df, values, [0.25, 0.5, 0.75])
+    stats = df.sparkSession.range(1).select(*[_literal_array(quartiles[c]).alias(f"{c}__q") for c in features])
     rows = []
     for c in features:
         q = F.col(f"{c}__q")
