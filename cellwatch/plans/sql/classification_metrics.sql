@@ -1,16 +1,17 @@
+-- NaN is tested on its text form: DuckDB can fold isnan() to false from file statistics.
 -- Confusion counts and metrics of the rule-derived failure class (risk > 0.5) against the label.
 WITH t AS (
   SELECT sample_id, battery_id,
-         CASE WHEN isnan(SoC) THEN NULL ELSE SoC END AS SoC,
-         CASE WHEN isnan(SoH) THEN NULL ELSE SoH END AS SoH,
-         CASE WHEN isnan(Battery_Voltage) THEN NULL ELSE Battery_Voltage END AS Battery_Voltage,
-         CASE WHEN isnan(Battery_Current) THEN NULL ELSE Battery_Current END AS Battery_Current,
-         CASE WHEN isnan(Battery_Temperature) THEN NULL ELSE Battery_Temperature END AS Battery_Temperature,
-         CASE WHEN isnan(Charge_Cycles) THEN NULL ELSE Charge_Cycles END AS Charge_Cycles,
-         CASE WHEN isnan(Power_Consumption) THEN NULL ELSE Power_Consumption END AS Power_Consumption,
-         CASE WHEN isnan(Component_Health_Score) THEN NULL ELSE Component_Health_Score END AS Component_Health_Score,
-         CASE WHEN isnan(Ambient_Temperature) THEN NULL ELSE Ambient_Temperature END AS Ambient_Temperature,
-         CASE WHEN isnan(RUL) THEN NULL ELSE RUL END AS RUL,
+         CASE WHEN (lower(CAST(SoC AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE SoC END AS SoC,
+         CASE WHEN (lower(CAST(SoH AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE SoH END AS SoH,
+         CASE WHEN (lower(CAST(Battery_Voltage AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE Battery_Voltage END AS Battery_Voltage,
+         CASE WHEN (lower(CAST(Battery_Current AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE Battery_Current END AS Battery_Current,
+         CASE WHEN (lower(CAST(Battery_Temperature AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE Battery_Temperature END AS Battery_Temperature,
+         CASE WHEN (lower(CAST(Charge_Cycles AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE Charge_Cycles END AS Charge_Cycles,
+         CASE WHEN (lower(CAST(Power_Consumption AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE Power_Consumption END AS Power_Consumption,
+         CASE WHEN (lower(CAST(Component_Health_Score AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE Component_Health_Score END AS Component_Health_Score,
+         CASE WHEN (lower(CAST(Ambient_Temperature AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE Ambient_Temperature END AS Ambient_Temperature,
+         CASE WHEN (lower(CAST(RUL AS VARCHAR)) IN ('nan', '-nan')) THEN NULL ELSE RUL END AS RUL,
          Failure_Probability
   FROM training_samples),
 n AS (

@@ -1,26 +1,22 @@
+-- NaN is tested on its text form: DuckDB can fold isnan() to false from file statistics.
 -- Missing (NULL or NaN) counts per feature and target, only columns with gaps.
-WITH t AS (
-  SELECT sample_id, battery_id,
-         CASE WHEN isnan(SoC) THEN NULL ELSE SoC END AS SoC,
-         CASE WHEN isnan(SoH) THEN NULL ELSE SoH END AS SoH,
-         CASE WHEN isnan(Battery_Voltage) THEN NULL ELSE Battery_Voltage END AS Battery_Voltage,
-         CASE WHEN isnan(Battery_Current) THEN NULL ELSE Battery_Current END AS Battery_Current,
-         CASE WHEN isnan(Battery_Temperature) THEN NULL ELSE Battery_Temperature END AS Battery_Temperature,
-         CASE WHEN isnan(Charge_Cycles) THEN NULL ELSE Charge_Cycles END AS Charge_Cycles,
-         CASE WHEN isnan(Power_Consumption) THEN NULL ELSE Power_Consumption END AS Power_Consumption,
-         CASE WHEN isnan(Component_Health_Score) THEN NULL ELSE Component_Health_Score END AS Component_Health_Score,
-         CASE WHEN isnan(Ambient_Temperature) THEN NULL ELSE Ambient_Temperature END AS Ambient_Temperature,
-         CASE WHEN isnan(RUL) THEN NULL ELSE RUL END AS RUL,
-         Failure_Probability
-  FROM training_samples),
-m AS (
-  SELECT 'SoC' AS column_name, count(*) FILTER (WHERE SoC IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE SoC IS NULL) / count(*) AS missing_pct FROM t UNION ALL
-  SELECT 'SoH' AS column_name, count(*) FILTER (WHERE SoH IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE SoH IS NULL) / count(*) AS missing_pct FROM t UNION ALL
-  SELECT 'Battery_Voltage' AS column_name, count(*) FILTER (WHERE Battery_Voltage IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE Battery_Voltage IS NULL) / count(*) AS missing_pct FROM t UNION ALL
-  SELECT 'Battery_Current' AS column_name, count(*) FILTER (WHERE Battery_Current IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE Battery_Current IS NULL) / count(*) AS missing_pct FROM t UNION ALL
-  SELECT 'Battery_Temperature' AS column_name, count(*) FILTER (WHERE Battery_Temperature IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE Battery_Temperature IS NULL) / count(*) AS missing_pct FROM t UNION ALL
-  SELECT 'Charge_Cycles' AS column_name, count(*) FILTER (WHERE Charge_Cycles IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE Charge_Cycles IS NULL) / count(*) AS missing_pct FROM t UNION ALL
-  SELECT 'Power_Consumption' AS column_name, count(*) FILTER (WHERE Power_Consumption IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE Power_Consumption IS NULL) / count(*) AS missing_pct FROM t UNION ALL
-  SELECT 'RUL' AS column_name, count(*) FILTER (WHERE RUL IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE RUL IS NULL) / count(*) AS missing_pct FROM t UNION ALL
-  SELECT 'Failure_Probability' AS column_name, count(*) FILTER (WHERE Failure_Probability IS NULL) AS missing, 100.0 * count(*) FILTER (WHERE Failure_Probability IS NULL) / count(*) AS missing_pct FROM t)
+WITH m AS (
+  SELECT 'SoC' AS column_name, count(*) FILTER (WHERE SoC IS NULL OR (lower(CAST(SoC AS VARCHAR)) IN ('nan', '-nan'))) AS missing,
+         100.0 * count(*) FILTER (WHERE SoC IS NULL OR (lower(CAST(SoC AS VARCHAR)) IN ('nan', '-nan'))) / count(*) AS missing_pct FROM training_samples UNION ALL
+  SELECT 'SoH' AS column_name, count(*) FILTER (WHERE SoH IS NULL OR (lower(CAST(SoH AS VARCHAR)) IN ('nan', '-nan'))) AS missing,
+         100.0 * count(*) FILTER (WHERE SoH IS NULL OR (lower(CAST(SoH AS VARCHAR)) IN ('nan', '-nan'))) / count(*) AS missing_pct FROM training_samples UNION ALL
+  SELECT 'Battery_Voltage' AS column_name, count(*) FILTER (WHERE Battery_Voltage IS NULL OR (lower(CAST(Battery_Voltage AS VARCHAR)) IN ('nan', '-nan'))) AS missing,
+         100.0 * count(*) FILTER (WHERE Battery_Voltage IS NULL OR (lower(CAST(Battery_Voltage AS VARCHAR)) IN ('nan', '-nan'))) / count(*) AS missing_pct FROM training_samples UNION ALL
+  SELECT 'Battery_Current' AS column_name, count(*) FILTER (WHERE Battery_Current IS NULL OR (lower(CAST(Battery_Current AS VARCHAR)) IN ('nan', '-nan'))) AS missing,
+         100.0 * count(*) FILTER (WHERE Battery_Current IS NULL OR (lower(CAST(Battery_Current AS VARCHAR)) IN ('nan', '-nan'))) / count(*) AS missing_pct FROM training_samples UNION ALL
+  SELECT 'Battery_Temperature' AS column_name, count(*) FILTER (WHERE Battery_Temperature IS NULL OR (lower(CAST(Battery_Temperature AS VARCHAR)) IN ('nan', '-nan'))) AS missing,
+         100.0 * count(*) FILTER (WHERE Battery_Temperature IS NULL OR (lower(CAST(Battery_Temperature AS VARCHAR)) IN ('nan', '-nan'))) / count(*) AS missing_pct FROM training_samples UNION ALL
+  SELECT 'Charge_Cycles' AS column_name, count(*) FILTER (WHERE Charge_Cycles IS NULL OR (lower(CAST(Charge_Cycles AS VARCHAR)) IN ('nan', '-nan'))) AS missing,
+         100.0 * count(*) FILTER (WHERE Charge_Cycles IS NULL OR (lower(CAST(Charge_Cycles AS VARCHAR)) IN ('nan', '-nan'))) / count(*) AS missing_pct FROM training_samples UNION ALL
+  SELECT 'Power_Consumption' AS column_name, count(*) FILTER (WHERE Power_Consumption IS NULL OR (lower(CAST(Power_Consumption AS VARCHAR)) IN ('nan', '-nan'))) AS missing,
+         100.0 * count(*) FILTER (WHERE Power_Consumption IS NULL OR (lower(CAST(Power_Consumption AS VARCHAR)) IN ('nan', '-nan'))) / count(*) AS missing_pct FROM training_samples UNION ALL
+  SELECT 'RUL' AS column_name, count(*) FILTER (WHERE RUL IS NULL OR (lower(CAST(RUL AS VARCHAR)) IN ('nan', '-nan'))) AS missing,
+         100.0 * count(*) FILTER (WHERE RUL IS NULL OR (lower(CAST(RUL AS VARCHAR)) IN ('nan', '-nan'))) / count(*) AS missing_pct FROM training_samples UNION ALL
+  SELECT 'Failure_Probability' AS column_name, count(*) FILTER (WHERE Failure_Probability IS NULL) AS missing,
+         100.0 * count(*) FILTER (WHERE Failure_Probability IS NULL) / count(*) AS missing_pct FROM training_samples)
 SELECT * FROM m WHERE missing > 0
