@@ -29,16 +29,18 @@ def time_blocks(df: DataFrame, key: str, time_col: str = "time",
     """Add ``_blk``: a time bucket whose width is chosen so that the busiest
     (key, day) holds about ``target_rows`` rows per block.
 
-    The width comes from one scalar aggregate over the table, so no join is
-    needed to assign blocks; rows tied on time always share a block.
+    The width comes from one small aggregate over the table, fetched once and
+    inlined as a constant (as a scalar subquery it would be copied into every
+    window, grouping and join keyed by the block), so no join is needed to
+    assign blocks; rows tied on time always share a block.
     """
     target_rows = target_rows or DEFAULT_BLOCK_ROWS
     micros = F.unix_micros(F.col(time_col))
     per_day = (df.groupBy(key, F.floor(micros / DAY_MICROS).alias("_day"))
                .agg(F.count(F.lit(1)).alias("_n")))
-    busiest = per_day.select(F.coalesce(F.max("_n"), F.lit(1)).alias("_m"))
-    width = F.greatest(F.lit(1000), F.floor(F.lit(DAY_MICROS) * target_rows / busiest.scalar()))
-    return df.withColumn(BLOCK, F.floor(micros / width))
+    busiest = per_day.agg(F.max("_n")).first()[0] or 1
+    width = max(1000, math.floor(DAY_MICROS * target_rows / busiest))
+    return df.withColumn(BLOCK, F.floor(micros / F.lit(width)))
 
 
 def ordinal_blocks(df: DataFrame, order_col: str, target_rows: int | None = None) -> DataFrame:

@@ -40,12 +40,13 @@ def with_blocks(df: DataFrame, target_rows: int | None = None) -> DataFrame:
 def normalized(df: DataFrame) -> DataFrame:
     """soh_n and chs_n: divided by 100 only when the column's file-wide maximum
     exceeds 1 (the unit is detected from the data)."""
-    maxes = df.select(F.max("SoH").alias("m_soh"), F.max("Component_Health_Score").alias("m_chs"))
-    m_soh = maxes.select("m_soh").scalar()
-    m_chs = maxes.select("m_chs").scalar()
-    return (df.withColumn("soh_n", F.when(m_soh > 1, F.col("SoH") / 100).otherwise(F.col("SoH")))
-            .withColumn("chs_n", F.when(m_chs > 1, F.col("Component_Health_Score") / 100)
-                        .otherwise(F.col("Component_Health_Score"))))
+    # The two maxima are fetched once and inlined as constants: as scalar
+    # subqueries they were copied into every expression using soh_n or chs_n.
+    m_soh, m_chs = df.agg(F.max("SoH"), F.max("Component_Health_Score")).first()
+    soh = F.col("SoH") / 100 if m_soh is not None and m_soh > 1 else F.col("SoH")
+    chs = (F.col("Component_Health_Score") / 100 if m_chs is not None and m_chs > 1
+           else F.col("Component_Health_Score"))
+    return df.withColumns({"soh_n": soh, "chs_n": chs})
 
 
 def gap_filled(df: DataFrame, cols=None) -> DataFrame:

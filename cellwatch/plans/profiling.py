@@ -241,8 +241,10 @@ IMPUTE_COLUMNS = BASE_FEATURES + TARGETS
 def mean_impute_frame(raw: DataFrame, columns=None) -> DataFrame:
     columns = list(columns or IMPUTE_COLUMNS)
     df = clean(raw)
-    means = df.agg(*[F.avg(c).alias(c) for c in columns])
-    filled = [F.coalesce(F.col(c).cast("double"), means.select(c).scalar()).alias(c) for c in columns]
+    # One aggregate for all means, inlined as constants (one scalar subquery
+    # per column would rescan the file once per column).
+    means = df.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(means[c]).cast("double")).alias(c) for c in columns]
     return df.select("sample_id", *filled)
 
 
