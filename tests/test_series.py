@@ -119,3 +119,13 @@ def test_training_label_examples(spark):
     assert [round(out[i].rul_label, 6) for i in (1, 2, 3)] == [807.5, 646.0, 484.5]
     assert round(out[1].failure_risk, 6) == 0.065 and out[1].failure_class == 0
     assert round(out[4].failure_risk, 6) == 0.69 and out[4].failure_class == 1
+
+
+def test_feature_table_reads_its_checkpoints_not_the_file(spark, sf_small):
+    """The multi-stage feature table is cut into checkpointed stages, so its
+    final plan reads the last stage instead of rescanning the training file
+    once per nested series scan."""
+    df = features.degradation_feature_table(spark, sf_small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" not in plan
+    assert plan.count("Exchange") <= 12
