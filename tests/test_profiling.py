@@ -95,3 +95,10 @@ def test_seeded_split_laws(spark, sf_small):
     subset = df.where("sample_id % 3 = 0").select("sample_id", profiling.split_column(42, 0.15, 0.2).alias("s"))
     full = df.select("sample_id", profiling.split_column(42, 0.15, 0.2).alias("s"))
     assert subset.join(full, "sample_id").where(subset.s != full.s).count() == 0
+
+
+def test_mean_impute_scans_the_file_once(spark, sf_small):
+    """Column means enter the plan as constants, not one scalar subquery
+    (and one more scan of the file) per imputed column."""
+    plan = profiling.mean_impute(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1
