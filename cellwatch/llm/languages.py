@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.tables import read_table, slices, texts_of
+from cellwatch.llm.tables import carrying, read_table, slices, texts_of
 
 UNKNOWN = "und"
 # Learned text per language, in bytes, and the most documents it comes from.
@@ -155,14 +155,14 @@ def learn_languages(documents: DataFrame, training_bytes: int = TRAINING_BYTES,
     return LanguageModel(tuple(sorted(samples.items())))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, extra: tuple[str, ...] = ()) -> DataFrame:
     """The language of each row's whole text, and how sure it is.
 
     ``lang_pred`` is a learned language, or ``und`` with score 0 for a text
     that is null or has no letter, or if no language was learned. The score is
     the winner's share when each language weighs 2 to the power of minus its
-    bits. Equal languages go to the first by name. Only ``doc_id`` and ``text``
-    are read.
+    bits. Equal languages go to the first by name. ``extra`` names columns of
+    ``documents`` to carry along; no others are read.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +176,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 best[spoken] = bits.argmin(axis=1)
                 score[spoken] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(score)],
-                names=["doc_id", "lang_pred", "score"])
+                [batch.column("doc_id").cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(score),
+                 *map(batch.column, extra)], names=["doc_id", "lang_pred", "score", *extra])
 
-    return documents.select("doc_id", "text").mapInArrow(identify, LANGUAGE_SCHEMA)
+    return carrying(documents, identify, LANGUAGE_SCHEMA, extra)
 
 
 def held_out() -> Column:

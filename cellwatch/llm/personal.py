@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.tables import read_table, slices, texts_of
+from cellwatch.llm.tables import carrying, read_table, slices, texts_of
 from cellwatch.llm.tagger import Tagger, best_tags, character_codes, fit_tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -255,8 +255,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None, extra: tuple
                  *map(batch.column, extra)],
                 names=[*(part.split()[0] for part in SPAN_SCHEMA.split(", ")), *extra])
 
-    carried = "".join(f", `{name}` {documents.schema[name].dataType.simpleString()}" for name in extra)
-    return documents.select(*dict.fromkeys(("doc_id", "text", *extra))).mapInArrow(find, SPAN_SCHEMA + carried)
+    return carrying(documents, find, SPAN_SCHEMA, extra)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

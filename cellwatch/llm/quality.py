@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.llm.boosting import BoostedTrees, fit_boosted_trees
-from cellwatch.llm.tables import read_table, slices, texts_of
+from cellwatch.llm.tables import carrying, read_table, slices, texts_of
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -125,9 +125,7 @@ def rate_documents(documents: DataFrame, model: QualityModel, extra: tuple[str,
                  pa.array(~failed & (quality >= MIN_QUALITY)), pa.array(quality), *map(batch.column, extra)],
                 names=[*(part.split()[0] for part in RULE_SCHEMA.split(", ")), *extra])
 
-    carried = "".join(f", `{name}` {documents.schema[name].dataType.simpleString()}" for name in extra)
-    columns = dict.fromkeys(("doc_id", "text", *extra))
-    return documents.select(*columns).mapInArrow(rate, RULE_SCHEMA + carried)
+    return carrying(documents, rate, RULE_SCHEMA, extra)
 
 
 def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

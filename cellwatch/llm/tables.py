@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwatch.session import scratch_path
+
 BATCH_ROWS = 1000
 
 
@@ -29,3 +31,18 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The column as strings, null as empty."""
     return [text or "" for text in batch.column(column).to_pylist()]
+
+
+def carrying(documents: DataFrame, function: Callable, schema: str, extra: tuple[str, ...]) -> DataFrame:
+    """Apply an Arrow function that returns ``schema`` and the columns ``extra``
+    to ``doc_id``, ``text`` and these columns."""
+    carried = "".join(f", `{name}` {documents.schema[name].dataType.simpleString()}" for name in extra)
+    return documents.select(*dict.fromkeys(("doc_id", "text", *extra))).mapInArrow(function, schema + carried)
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table written to the shared checkpoint folder and read back, so that
+    later steps neither repeat its work nor depend on any executor."""
+    path = scratch_path(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
