@@ -5,8 +5,8 @@
 2. Bands of the signature that agree tie texts into candidate clusters.
 3. Within a cluster, similarities are computed exactly from the shingles. A
    cluster too large for one task is dealt out twice at random, which ties
-   nearly all of its similar texts together; those left outside the main
-   class are then compared with the whole cluster, so no link is lost.
+   nearly all of its similar texts together; texts that agree in a band and
+   are still apart are then compared as well, so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwatch.llm.components import connected_components
@@ -80,38 +80,41 @@ def _compare(groups: DataFrame, texts: DataFrame) -> DataFrame:
     return groups.join(texts, "node").groupBy("key").applyInPandas(compare, "a long, b long")
 
 
-def _dealt(members: DataFrame, seed: int) -> DataFrame:
-    """Members of each cluster over as many parts as its shingles need."""
-    return members.withColumn("part", F.pmod(F.xxhash64("node", F.lit(seed)), F.col("parts")))
+def _part(seed: int) -> Column:
+    """A random one of the parts that a group is dealt over."""
+    return F.pmod(F.xxhash64("node", F.lit(seed)), F.col("parts"))
 
 
-def _link_clusters(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _link_clusters(members: DataFrame, bands: DataFrame, texts: DataFrame) -> DataFrame:
     """All links needed to tie similar members of each cluster together.
 
-    ``members`` has ``cluster``, ``node`` and ``size``.
+    ``members`` has ``cluster``, ``node`` and ``size``; ``bands`` has ``node``
+    and ``band``.
     """
-    weights = members.groupBy("cluster").agg(F.sum(F.col("size") + 100).alias("weight"))
+    weight = F.sum(F.col("size") + 100)
     parts = F.ceil(F.col("weight") / TASK_SHINGLES).cast("long").alias("parts")
-    members = stored(members.join(weights.select("cluster", parts), "cluster"), "members")
-    key = F.xxhash64("cluster", "part", "seed").alias("key")
+    weights = members.groupBy("cluster").agg(weight.alias("weight")).select("cluster", parts)
+    members = stored(members.join(weights, "cluster"), "members")
     small = members.where("parts = 1").select(F.xxhash64("cluster").alias("key"), "node")
     large = members.where("parts > 1")
-    twice = [_dealt(large, seed).withColumn("seed", F.lit(seed)).select(key, "node") for seed in (1, 2)]
+    twice = [large.select(F.xxhash64("cluster", _part(seed), F.lit(seed)).alias("key"), "node") for seed in (1, 2)]
     links = stored(_compare(small.unionByName(twice[0]).unionByName(twice[1]), texts), "near-links")
 
-    # Of each large cluster: its main class, and the members outside it.
+    # What is left: members of large clusters that agree in a band and are not tied yet.
     classes = connected_components(links).withColumnRenamed("component", "class")
-    sorted_out = large.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    main = (sorted_out.groupBy("cluster", "class").count()
-            .groupBy("cluster").agg(F.max_by("class", F.struct("count", "class")).alias("main")))
-    loose = stored(_dealt(sorted_out.join(main, "cluster").where("class != main").select(*large.columns), 3), "loose")
-    # Every part of the cluster meets every part of its loose members.
-    dealt = _dealt(large, 1)
-    meetings = (dealt.select("cluster", "part").distinct()
-                .join(loose.select("cluster", F.col("part").alias("other")).distinct(), "cluster"))
-    key = F.xxhash64("cluster", "part", "other").alias("key")
-    met = (dealt.join(meetings, ["cluster", "part"]).select(key, "node")
-           .unionByName(loose.withColumnRenamed("part", "other").join(meetings, ["cluster", "other"]).select(key, "node")))
+    placed = stored(bands.join(large.select("node", "size"), "node").join(classes, "node", "left")
+                    .withColumn("class", F.coalesce("class", "node")), "placed")
+    mixed = (placed.groupBy("band", "class").agg(F.count("*").alias("count"), weight.alias("weight"))
+             .groupBy("band").agg(F.max_by("class", F.struct("count", "class")).alias("main"),
+                                  F.count("*").alias("classes"), F.sum("weight").alias("weight"))
+             .where("classes > 1").select("band", "main", parts))
+    dealt = placed.join(mixed, "band").withColumn("part", _part(1))
+    # Every part of a band meets every part of its members outside the main class.
+    loose = dealt.where("class != main").select("band", "node", F.col("part").alias("other"))
+    meetings = (dealt.select("band", "part").distinct().join(loose.select("band", "other").distinct(), "band"))
+    key = F.xxhash64("band", "part", "other").alias("key")
+    met = (dealt.join(meetings, ["band", "part"]).select(key, "node")
+           .unionByName(loose.join(meetings, ["band", "other"]).select(key, "node")))
     return links.unionByName(stored(_compare(met, texts), "loose-links"))
 
 
@@ -146,7 +149,7 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
                    .mapInArrow(cut, "node long, shingles binary"), "shingles")
     copies = filled.join(nodes.select("digest", "size", "node"), ["digest", "size"]).select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    classes = connected_components(_link_clusters(members, texts).unionByName(copies))
+    classes = connected_components(_link_clusters(members, bands, texts).unionByName(copies))
     return (signed.select("doc_id").distinct().join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
 
