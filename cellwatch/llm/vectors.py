@@ -29,6 +29,8 @@ RECALL = 0.9995
 BOUND = 4.0
 # Vectors compared in one task; larger blocks are split into pairs of parts.
 BLOCK_ROWS = 512
+# Placed vectors that one call compares, in many blocks.
+BIN_ROWS = 2048
 
 
 @lru_cache(maxsize=8)
@@ -105,8 +107,8 @@ def compare_block(rows: pd.DataFrame, cosine: float) -> tuple[np.ndarray, np.nda
     Where two parts of a split block meet, only pairs across them count. A pair
     that meets in several bands counts in the first.
     """
-    units = np.stack([np.frombuffer(data) for data in rows["unit"]])
-    places, copies, part = np.stack(rows["places"]), rows["copies"].to_numpy(), rows["part"].to_numpy()
+    units = np.frombuffer(b"".join(rows["unit"])).reshape(len(rows), -1)
+    places, copies, part = np.stack(rows["places"].to_numpy()), rows["copies"].to_numpy(), rows["part"].to_numpy()
     band, factors = int(rows["band"].iloc[0]), rows["factor"].to_numpy()
     rotated = units @ rotation(units.shape[1])
     signs = np.where(rotated > 0, 1.0, -1.0)
@@ -141,7 +143,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     than ``vec_id``, ``embedding`` and ``label`` are not read.
     """
     vectors = vectors.select("vec_id", "embedding", "label")
-    signs, bands = plan_bands(vectors.count(), cosine)
+    total = vectors.count()
+    signs, bands = plan_bands(total, cosine)
     coded = stored(_code(vectors, signs, bands), "vector-codes")
     # Equal vectors are one node that counts for all its copies.
     nodes = stored(coded.where("unit IS NOT NULL").groupBy("label", "unit", "factor", "places").agg(
@@ -156,15 +159,22 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
              .withColumn("key", F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other"))))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
-        links, group = compare_block(rows, cosine)
+        """Blocks are small, so a task takes many of them in one frame."""
+        rows = rows.sort_values(["key", "node"], ignore_index=True)
+        nodes, first = rows["node"].to_numpy(), np.arange(len(rows))
+        links = np.zeros(len(rows), dtype=np.int64)
+        keys = rows["key"].to_numpy()
+        starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(rows)]
+        for start, end in zip(starts[:-1], starts[1:]):
+            links[start:end], group = compare_block(rows.iloc[start:end], cosine)
+            first[start:end] = group + start
         found = links > 0
-        return pd.DataFrame({"node": rows["node"][found], "links": links[found],
-                             "first": rows["node"].to_numpy()[group[found]]})
+        return pd.DataFrame({"node": nodes[found], "links": links[found], "first": nodes[first[found]]})
 
     columns = ("key", "node", "copies", "unit", "factor", "places", "band", "part", "other")
-    found = stored(dealt.select(*columns).groupBy("key").applyInPandas(compare, "node long, links long, first long"),
-                   "vector-links")
+    bins = max(1, math.ceil(total * bands / BIN_ROWS))
+    found = stored(dealt.select(*columns).groupBy(F.pmod("key", F.lit(bins)).alias("bin")).applyInPandas(
+        compare, "node long, links long, first long"), "vector-links")
     components = connected_components(found.select(F.col("node").alias("a"), F.col("first").alias("b")))
     linked = (nodes.select("label", "unit", "node", "copies")
               .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
