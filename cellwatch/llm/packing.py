@@ -82,8 +82,8 @@ def pack_documents(documents: DataFrame, vocabulary: str, sequence_tokens: int =
     A document's ids are those of its text, then ``end_id``; a null or empty
     text gives ``end_id`` alone. Each task packs the documents it reads, in
     groups of ``group_tokens`` ids, so nothing is shuffled and no key can be
-    hot. Every sequence but the last of a group is full. Repeated rows are
-    packed once each; a null id stays null. Sequence ids are unique, not
+    hot. The sequences of a group lack fewer ids than one of them holds. Repeated
+    rows are packed once each; a null id stays null. Sequence ids are unique, not
     consecutive. Only ``doc_id`` and ``text`` are read, whatever other
     columns there are.
     """

@@ -69,7 +69,7 @@ class TextEncoder:
     def encode_plain(self, text: str) -> np.ndarray:
         """Ids of the text with special tokens in it spelled out as ordinary text."""
         try:
-            return np.array(self._fast.encode_ordinary(text), dtype=np.uint32)
+            return self._fast.encode_to_numpy(text, disallowed_special=())
         except ValueError:
             parts = [text]
             for token in self.special:
