@@ -68,14 +68,18 @@ def link_similar(sets: list[np.ndarray], similarity: float = SIMILARITY) -> np.n
 
 
 def _compare(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between the documents of each group: ``groups`` has ``key`` and ``node``."""
+    """Links between the classes whose documents are similar within a group.
+
+    ``groups`` has ``key``, ``node`` and ``class``, the class that the node is
+    already known to be in; classes that are the same need no link.
+    """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
         first = link_similar([np.frombuffer(data, "<u8") for data in rows["shingles"]])
-        nodes = rows["node"].to_numpy()
-        linked = first != np.arange(len(nodes))
-        return pd.DataFrame({"a": nodes[linked], "b": nodes[first[linked]]})
+        classes = rows["class"].to_numpy()
+        links = pd.DataFrame({"a": classes, "b": classes[first]})
+        return links[links["a"] != links["b"]].drop_duplicates()
 
     return groups.join(texts, "node").groupBy("key").applyInPandas(compare, "a long, b long")
 
@@ -98,7 +102,8 @@ def _link_clusters(members: DataFrame, bands: DataFrame, texts: DataFrame) -> Da
     small = members.where("parts = 1").select(F.xxhash64("cluster").alias("key"), "node")
     large = members.where("parts > 1")
     twice = [large.select(F.xxhash64("cluster", _part(seed), F.lit(seed)).alias("key"), "node") for seed in (1, 2)]
-    links = stored(_compare(small.unionByName(twice[0]).unionByName(twice[1]), texts), "near-links")
+    dealt = small.unionByName(twice[0]).unionByName(twice[1]).withColumn("class", F.col("node"))
+    links = stored(_compare(dealt, texts), "near-links")
 
     # What is left: members of large clusters that agree in a band and are not tied yet.
     classes = connected_components(links).withColumnRenamed("component", "class")
@@ -110,11 +115,11 @@ def _link_clusters(members: DataFrame, bands: DataFrame, texts: DataFrame) -> Da
              .where("classes > 1").select("band", "main", parts))
     dealt = placed.join(mixed, "band").withColumn("part", _part(1))
     # Every part of a band meets every part of its members outside the main class.
-    loose = dealt.where("class != main").select("band", "node", F.col("part").alias("other"))
+    loose = dealt.where("class != main").select("band", "node", "class", F.col("part").alias("other"))
     meetings = (dealt.select("band", "part").distinct().join(loose.select("band", "other").distinct(), "band"))
     key = F.xxhash64("band", "part", "other").alias("key")
-    met = (dealt.join(meetings, ["band", "part"]).select(key, "node")
-           .unionByName(loose.join(meetings, ["band", "other"]).select(key, "node")))
+    met = (dealt.join(meetings, ["band", "part"]).select(key, "node", "class")
+           .unionByName(loose.join(meetings, ["band", "other"]).select(key, "node", "class")))
     return links.unionByName(stored(_compare(met, texts), "loose-links"))
 
 
