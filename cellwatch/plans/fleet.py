@@ -209,7 +209,7 @@ def hourly_rollup_frame(readings: DataFrame, scores: DataFrame) -> DataFrame:
 def write_rollup(rollup: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a rollup as Parquet partitioned by bucket date."""
     (rollup.withColumn("date", F.to_date("bucket"))
-     .repartition("date")
+     .repartitionByRange("date", "battery_id", "bucket")
      .write.mode(mode).partitionBy("date").parquet(path))
 
 
@@ -361,6 +361,10 @@ def degradation_leaderboard(spark: SparkSession, data_dir: str, top: int = 20) -
 END_OF_LIFE_SOH = 80.0
 
 
+# Days from the observed month that a date can still hold (to the year 9999).
+LAST_DATE_DAYS = 2_900_000
+
+
 def capacity_forecast_frame(readings: DataFrame, start=OBSERVED_START, as_of=OBSERVED_END,
                             end_of_life: float = END_OF_LIFE_SOH) -> DataFrame:
     """Per battery, from valid readings timed in [start, as_of): the
@@ -391,7 +395,7 @@ def capacity_forecast_frame(readings: DataFrame, start=OBSERVED_START, as_of=OBS
                                          _ts(as_of)))
     return out.select("battery_id", "readings", "current_soh", "soh_per_cycle", "cycles_per_day",
                       "cycles_to_end_of_life", "days_to_end_of_life",
-                      F.when(F.col("days_to_end_of_life") < 36500, end_date).alias("end_of_life_date"))
+                      F.when(F.col("days_to_end_of_life") < LAST_DATE_DAYS, end_date).alias("end_of_life_date"))
 
 
 def fleet_capacity_forecast(spark: SparkSession, data_dir: str, start=OBSERVED_START,

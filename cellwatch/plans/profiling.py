@@ -56,10 +56,11 @@ def dataset_check(spark: SparkSession, data_dir: str, required=None) -> DataFram
     """Whether each required feature and target exists, with row and column counts."""
     raw = tables.training_samples(spark, data_dir)
     required = list(required or REQUIRED)
-    cols = set(raw.columns)
+    # The file's own columns, not those that the reader declares.
+    cols = spark.read.parquet(f"{data_dir}/training_samples.parquet").columns
     counted = raw.agg(F.count(F.lit(1)).alias("rows"))
     rows = [F.struct(F.lit(c).alias("column_name"), F.lit(c in cols).alias("present"),
-                     F.col("rows").cast("bigint").alias("rows"), F.lit(len(raw.columns)).alias("columns"))
+                     F.col("rows").cast("bigint").alias("rows"), F.lit(len(cols)).alias("columns"))
             for c in required]
     return _unpivot(counted, rows)
 
@@ -372,7 +373,7 @@ def exact_auc(scored: DataFrame, score: str, label: str, buckets: int = 10000) -
         F.col("positives").cast("bigint").alias("positives"),
         F.col("negatives").cast("bigint").alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("u") / (F.col("positives") * F.col("negatives")))
+               F.col("u") / (F.col("positives").cast("double") * F.col("negatives")))
         .cast("double").alias("auc"))
 
 

@@ -22,6 +22,6 @@ dd AS (
   FROM proj)
 SELECT battery_id, readings, current_soh, soh_per_cycle, cycles_per_day, cycles_to_end_of_life,
        days_to_end_of_life,
-       CASE WHEN days_to_end_of_life < 36500 THEN CAST(TIMESTAMP '2025-07-01 00:00:00'
+       CASE WHEN days_to_end_of_life < 2900000 THEN CAST(TIMESTAMP '2025-07-01 00:00:00'
             + to_seconds(CAST(floor(days_to_end_of_life * 86400) AS BIGINT)) AS DATE) END AS end_of_life_date
 FROM dd

@@ -22,9 +22,9 @@ def with_date(df: DataFrame, time_col: str = "time") -> DataFrame:
 
 
 def append_readings(readings: DataFrame, store_path: str) -> None:
-    """Append readings to the store, partitioned by date. Rows are grouped by
-    date before writing so each task writes few partition files."""
-    (with_date(readings).repartition("date")
+    """Append readings to the store, partitioned by date. Rows are dealt
+    out by ranges, so each task writes few files and a busy day is shared."""
+    (with_date(readings).repartitionByRange("date", "battery_id", "time")
      .write.mode("append").partitionBy("date").parquet(store_path))
 
 

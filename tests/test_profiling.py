@@ -102,3 +102,11 @@ def test_mean_impute_scans_the_file_once(spark, sf_small):
     (and one more scan of the file) per imputed column."""
     plan = profiling.mean_impute(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan parquet") == 1
+
+
+def test_dataset_check_reports_absent_columns(spark, sf_tiny, scratch_dir):
+    lines = spark.read.parquet(f"{sf_tiny}/training_samples.parquet")
+    lines.drop("RUL", "SoC").write.parquet(f"{scratch_dir}/training_samples.parquet")
+    rows = {r.column_name: r for r in profiling.dataset_check(spark, scratch_dir).collect()}
+    assert not rows["RUL"].present and not rows["SoC"].present and rows["SoH"].present
+    assert rows["SoH"].columns == len(lines.columns) - 2

@@ -132,3 +132,12 @@ def test_batch_load_defaults(spark):
     assert got[1].time == datetime(2025, 7, 1)
     assert got[2].status == "CRITICAL" and got[2].temperature == 130
     assert sorted(r.position for r in rejected.collect()) == [3, 4]
+
+
+def test_nan_inside_a_string_stays(spark):
+    from cellwatch.functions.codec import parse_payload
+    # Made-up payloads.
+    rows = [('{"battery_id": "A,NaN,B", "soc": NaN}',), ('{"a": "x\\",NaN,\\"y", "soc": [1,NaN]}',)]
+    parsed = spark.createDataFrame(rows, "payload string").select(parse_payload().cast("string")).collect()
+    assert parsed[0][0] == '{"battery_id":"A,NaN,B","soc":null}'
+    assert parsed[1][0] == '{"a":"x\\",NaN,\\"y","soc":[1,null]}'
