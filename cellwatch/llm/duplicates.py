@@ -27,7 +27,7 @@ SIMILARITY = 0.8
 # 24 bands of 6 coordinates miss a pair of similarity 0.8 once in 1,500 times.
 BANDS, BAND_ROWS = 24, 6
 # Shingles compared in one task; a text counts for 100 more.
-TASK_SHINGLES = 12_000
+TASK_SHINGLES = 100_000
 
 
 def _sign(documents: DataFrame) -> DataFrame:
@@ -50,14 +50,19 @@ def _sign(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sign, "doc_id long, digest long, size long, bands array<long>")
 
 
-def link_similar(sets: list[np.ndarray], similarity: float = SIMILARITY) -> np.ndarray:
-    """For each set, the first set that links of at least ``similarity`` reach from it."""
+def link_similar(sets: list[np.ndarray], classes: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """For each set, the smallest class that links of at least ``similarity`` reach from its own.
+
+    Sets of the largest class are not compared with each other, since every
+    link that matters has an end outside it.
+    """
     sizes = np.array([len(s) for s in sets])
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     owners, starts = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes) - sizes
-    group = np.arange(len(sets))
+    group = classes.copy()
+    names, counts = np.unique(classes, return_counts=True)
     marked = np.zeros(len(distinct), dtype=bool)
-    for index in range(len(sets)):
+    for index in np.flatnonzero(classes != names[counts.argmax()]):
         own = codes[starts[index]:starts[index] + sizes[index]]
         marked[own] = True
         shared = np.bincount(owners[marked[codes]], minlength=len(sets))
@@ -76,9 +81,9 @@ def _compare(groups: DataFrame, texts: DataFrame) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
-        first = link_similar([np.frombuffer(data, "<u8") for data in rows["shingles"]])
         classes = rows["class"].to_numpy()
-        links = pd.DataFrame({"a": classes, "b": classes[first]})
+        reached = link_similar([np.frombuffer(data, "<u8") for data in rows["shingles"]], classes)
+        links = pd.DataFrame({"a": classes, "b": reached})
         return links[links["a"] != links["b"]].drop_duplicates()
 
     return groups.join(texts, "node").groupBy("key").applyInPandas(compare, "a long, b long")
