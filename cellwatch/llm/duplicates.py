@@ -50,6 +50,20 @@ def _sign(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sign, "doc_id long, digest long, size long, bands array<long>")
 
 
+def pack_shingles(shingle_set: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, a quarter less to shuffle. Among the
+    ``TASK_SHINGLES`` of a comparison, two that differ look alike once in
+    50,000 comparisons, and then count as one shared shingle."""
+    return np.unique(shingle_set >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack_shingles(data: bytes) -> np.ndarray:
+    """The set of numbers that :func:`pack_shingles` wrote."""
+    filled = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    filled[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return filled.view("<u8").ravel()
+
+
 def link_similar(sets: list[np.ndarray], classes: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
     """For each set, the smallest class that links of at least ``similarity`` reach from its own.
 
@@ -76,17 +90,19 @@ def _compare(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the classes whose documents are similar within a group.
 
     ``groups`` has ``key``, ``node`` and ``class``, the class that the node is
-    already known to be in; classes that are the same need no link.
+    already known to be in; classes that are the same need no link. The groups
+    are written first: where they are small, the planner then knows it and
+    sends them to the texts instead of shuffling the texts to them.
     """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
         classes = rows["class"].to_numpy()
-        reached = link_similar([np.frombuffer(data, "<u8") for data in rows["shingles"]], classes)
+        reached = link_similar([unpack_shingles(data) for data in rows["shingles"]], classes)
         links = pd.DataFrame({"a": classes, "b": reached})
         return links[links["a"] != links["b"]].drop_duplicates()
 
-    return groups.join(texts, "node").groupBy("key").applyInPandas(compare, "a long, b long")
+    return stored(groups, "groups").join(texts, "node").groupBy("key").applyInPandas(compare, "a long, b long")
 
 
 def _part(seed: int) -> Column:
@@ -152,7 +168,7 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 256):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([shingles(text).tobytes() for text in texts_of(batch)], pa.binary())],
+                [batch.column("node"), pa.array([pack_shingles(shingles(text)) for text in texts_of(batch)], pa.binary())],
                 names=["node", "shingles"])
 
     texts = stored(documents.withColumnRenamed("doc_id", "node").join(members.select("node"), "node")
