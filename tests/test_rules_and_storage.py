@@ -141,3 +141,12 @@ def test_nan_inside_a_string_stays(spark):
     parsed = spark.createDataFrame(rows, "payload string").select(parse_payload().cast("string")).collect()
     assert parsed[0][0] == '{"battery_id":"A,NaN,B","soc":null}'
     assert parsed[1][0] == '{"a":"x\\",NaN,\\"y","soc":[1,null]}'
+
+
+def test_object_with_repeated_key_is_read(spark):
+    from cellwatch.sources import messages
+    # Made-up messages: a repeated key, and text that is no object.
+    rows = [('{"soc": 1, "soc": 2}',), ('[1]',), ('{"soc": 1',)]
+    found = messages.classify(spark.createDataFrame(rows, "payload string")).select("reason", "_v").selectExpr(
+        "reason", "CAST(_v AS STRING) AS value").collect()
+    assert [tuple(row) for row in found] == [("missing", '{"soc":2}'), ("malformed", None), ("malformed", None)]
