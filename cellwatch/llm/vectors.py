@@ -2,9 +2,9 @@
 
 A vector is normalised, rotated at random and kept as the signs of its
 components, with the factor that corrects inner products estimated from the
-signs. Vectors that agree in some band of signs meet in a block; there the
-estimates, less their error bound, rule out most pairs and the rest are
-computed exactly.
+signs. Vectors that lie on the same sides of some band of random hyperplanes
+meet in a block; there the estimates, less their error bound, rule out most
+pairs and the rest are computed exactly.
 """
 
 from __future__ import annotations
@@ -40,6 +40,13 @@ def rotation(dimensions: int) -> np.ndarray:
     return basis * np.sign(np.diag(scale))
 
 
+@lru_cache(maxsize=8)
+def hyperplanes(dimensions: int, count: int) -> np.ndarray:
+    """Normals of fixed random hyperplanes, one per column. They are drawn
+    independently, so a pair that one band separates may still meet in any other."""
+    return np.random.default_rng((dimensions, count)).normal(size=(dimensions, count))
+
+
 def unit_vector(values: list | None) -> np.ndarray | None:
     """The vector scaled to length 1; None if it has no direction."""
     if not values or None in values:
@@ -87,10 +94,9 @@ def _code(vectors: DataFrame, signs: int, bands: int) -> DataFrame:
                     places.append(None)
                     continue
                 rotated = unit @ rotation(len(unit))
-                # Bands draw their signs at random, so that they may outnumber the dimensions.
-                drawn = np.random.default_rng(len(unit)).integers(0, len(unit), (bands, signs))
+                sides = (unit @ hyperplanes(len(unit), bands * signs)).reshape(bands, signs) > 0
                 factors.append(np.abs(rotated).sum() / math.sqrt(len(unit)))
-                places.append((rotated[drawn] > 0) @ (1 << np.arange(signs, dtype=np.int64)))
+                places.append(sides @ (1 << np.arange(signs, dtype=np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(labels, pa.string()), pa.array(units, pa.binary()),
                  pa.array(factors, pa.float64()), pa.array(places, pa.list_(pa.int64()))],

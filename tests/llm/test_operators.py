@@ -237,6 +237,21 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (61, 62, 63, 64))
 
 
+def test_vector_links_at_the_threshold_in_a_large_table(spark, monkeypatch):
+    plan = vectors.plan_bands(30_000_000, vectors.COSINE)
+    monkeypatch.setattr(vectors, "plan_bands", lambda rows, cosine: plan)
+    random_, pairs = np.random.default_rng(5), 3000
+    first, other = random_.normal(size=(2, pairs, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other -= (first * other).sum(axis=1)[:, None] * first
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    cosine = random_.uniform(0.98001, 0.981, pairs)[:, None]
+    values = np.concatenate([first, cosine * first + np.sqrt(1 - cosine ** 2) * other])
+    found = vectors.link_vectors(spark.createDataFrame(
+        [(i, v, 0) for i, v in enumerate(values.tolist())], "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links = 0").count() / 2 <= 0.002 * pairs
+
+
 def test_pipeline_stages(spark, sf_small):
     assert [name for name, _ in corpus_pipeline.STAGES] == [
         "quality rules", "language", "near duplicates", "personal data", "packing"]
