@@ -8,6 +8,9 @@ their lines, since short notices stand on a line of their own.
 
 from __future__ import annotations
 
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +47,7 @@ WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEM
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-# Licence texts and common one-line notices, by SPDX identifier.
+# Short licence texts and common one-line notices, by SPDX identifier. Long texts are files in ``license_texts``.
 KNOWN_TEXTS = [
     ("MIT", _MIT_TERMS),
     ("MIT", "MIT License " + _MIT_TERMS),
@@ -73,9 +76,12 @@ KNOWN_TEXTS = [
       for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
 ]
 
+# Long texts are also found without what follows this line: advice on how to apply them.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # Spellings that mean the same, after lower case and without punctuation.
-SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
-             ("merchantibility", "merchantability"), (" and or ", " or ")]
+SPELLINGS = [("https ", "http "), ("licence", "license"), ("sub license", "sublicense"),
+             ("non infringement", "noninfringement"), ("merchantibility", "merchantability"), (" and or ", " or ")]
 
 
 def canonical(text: Column) -> Column:
@@ -85,29 +91,45 @@ def canonical(text: Column) -> Column:
     text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     for written, meant in SPELLINGS:
         text = F.replace(text, F.lit(written), F.lit(meant))
-    return text
+    # The publisher of the GNU licences has moved; copies give any of its addresses.
+    return F.regexp_replace(text, "(?:51 franklin|59 temple|675 mass) [a-z0-9 ]{0,60}?usa", "gnu address")
+
 
+def known_texts(spark: SparkSession) -> DataFrame:
+    """``license`` and ``text`` of all texts that come with this module."""
+    known = list(KNOWN_TEXTS)
+    for file in resources.files("cellwatch.llm").joinpath("license_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        known += [(name, text), (name, terms + end)]
+    names, texts = zip(*known)
+    return spark.createDataFrame(pa.table({"license": names, "text": texts}))
 
-def known_digests(spark: SparkSession) -> DataFrame:
-    """Digest and licence of each known text: fewer than 150 rows."""
-    known = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in KNOWN_TEXTS))
-    return (spark.range(1).select(F.inline(known)).groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest"))
-            .agg(F.min("license").alias("license")))
 
+def known_digests(known: DataFrame) -> DataFrame:
+    """Digest and licence of each text of ``known``; texts without words are left out."""
+    return (known.select("license", canonical(F.col("text")).alias("text")).where("text != ''")
+            .groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license")))
 
-def scan_licenses(documents: DataFrame) -> DataFrame:
+
+def scan_licenses(documents: DataFrame, further: DataFrame | None = None) -> DataFrame:
     """One row per document and licence found in it.
 
     ``whole_text`` tells that the document is the licence and nothing else;
     ``n_lines`` counts the lines that are a notice of it. Documents without a
     known licence, and null texts, have no row. Repeated rows of a document
     count together. Only ``doc_id`` and ``text`` are read.
+
+    ``further`` is a table of texts to find besides those of
+    :func:`known_texts`, with columns ``license`` and ``text``.
     """
     parts = documents.select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\r?\n"))))
     digests = parts.select("doc_id", (F.col("pos") == 0).alias("whole"),
                            F.sha2(canonical(F.col("col")), 256).alias("digest"))
-    found = digests.join(F.broadcast(known_digests(documents.sparkSession)), "digest")
-    return (found.groupBy("doc_id", "license")
+    known = known_texts(documents.sparkSession)
+    known = (F.broadcast(known_digests(known)) if further is None
+             else known_digests(known.unionByName(further.select("license", "text"))))
+    return (digests.join(known, "digest").groupBy("doc_id", "license")
             .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines")))
 
 

@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -193,6 +194,21 @@ def test_licences_in_other_spellings(spark):
     assert sorted((r.doc_id, r.license, r.whole_text) for r in found) == [(1, "MIT", True), (4, "MIT", False)]
 
 
+def test_full_licence_texts(spark):
+    files = {path.stem: path.read_text() for path in Path(licenses.__file__).with_name("license_texts").iterdir()}
+    moved = files["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                                     "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    own = "You may read this text aloud on Sundays."  # made up for this test
+    texts = [*files.items(), ("GPL-2.0", moved), ("Apache-2.0", files["Apache-2.0"].split("   APPENDIX")[0]),
+             ("Sunday", own.upper())]
+    further = spark.createDataFrame([("Sunday", own), ("None", "--"), ("None", None)], "license string, text string")
+    found = licenses.scan_licenses(spark.createDataFrame(
+        [*enumerate(text for _, text in texts), (99, "\n")], "doc_id long, text string"), further)
+    assert {"Apache-2.0", "MPL-2.0", "GPL-3.0", "LGPL-3.0", "CC0-1.0"} <= files.keys() and moved != files["GPL-2.0"]
+    assert sorted((r.doc_id, r.license) for r in found.where("whole_text").collect()) == [
+        (i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = shingles.mix(np.arange(60, dtype=np.uint64))
     one, other = np.linspace(0.2, 4, 60), np.linspace(4, 0.2, 60)
