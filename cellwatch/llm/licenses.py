@@ -1,7 +1,7 @@
 """Finding known licence texts by the digest of their canonical form.
 
 Two copies of a licence rarely agree to the letter: case, line breaks, quotes
-and the copyright line differ. The canonical form drops these differences, so
+and the copyright statement differ. The canonical form drops these differences, so
 one hash join finds every copy. Whole documents are looked up, and each of
 their lines, since short notices stand on a line of their own.
 """
@@ -84,15 +84,30 @@ SPELLINGS = [("https ", "http "), ("licence", "license"), ("sub license", "subli
              ("non infringement", "noninfringement"), ("merchantibility", "merchantability"), (" and or ", " or ")]
 
 
+# A copyright statement: the word with a sign, a year or a blank to fill in, or with a name in capitals.
+_STATEMENT = (r"(?:\bportions\s+)?(?:(?:\(c\)|©)\s*)?\bcopyright\b[\s:,]*(?:\(c\)|©|[0-9]{4}|[\[<{](?:yyyy|year))"
+              r"|(?:\(c\)|©)\s*[0-9]{4}"
+              r"|(?-i:\bCopyright\s+(?:by\s+)?(?!Licen[sc]e|Notice|Holder|Owner|Law|Act\b|And\b)\p{Lu})")
+# What may follow a statement on its line: the opening of a licence or notice, or a new sentence.
+_OPENING = (r"\b(?:permission\s+(?:is\s+hereby|to\s+use)|redistribution\s+and\s+use|everyone\s+is\s+permitted"
+            r"|all\s+rights\s+reserved|(?:this\s+\w+\s+is\s+)?(?:licensed|released|distributed)\s+under)\b")
+_SENTENCE = r"(?<=[\p{L}\p{N})>]{2}\.)(?<!\b(?:jr|sr|dr|st|mr|ms)\.)\s+(?-i:\p{Lu})"
+COPYRIGHT = rf"(?i)(?:{_STATEMENT})[^\r\n]*?(?={_OPENING}|{_SENTENCE}|[\r\n]|\z)|\ball\s+rights\s+reserved\b"
+
+
 def canonical(text: Column) -> Column:
-    """Lower-case words joined by single spaces, without copyright lines, in one
-    spelling. Null stays null."""
-    text = F.regexp_replace(text, r"(?im)^[^\r\n]{0,20}copyright (?:\(c\)|©|[0-9]{4})[^\r\n]*$", " ")
+    """Lower-case words joined by single spaces, without copyright statements, in
+    one spelling. Null stays null."""
+    # Few texts need the slower patterns; a plain search tells which.
+    lower = F.lower(text)
+    stated = lower.contains("copyright") | lower.contains("©") | lower.contains("(c)") | lower.contains("reserved")
+    text = F.when(stated, F.regexp_replace(text, COPYRIGHT, " ")).otherwise(text)
     text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     for written, meant in SPELLINGS:
         text = F.replace(text, F.lit(written), F.lit(meant))
     # The publisher of the GNU licences has moved; copies give any of its addresses.
-    return F.regexp_replace(text, "(?:51 franklin|59 temple|675 mass) [a-z0-9 ]{0,60}?usa", "gnu address")
+    address = "(?:51 franklin|59 temple|675 mass) [a-z0-9 ]{0,60}?usa"
+    return F.when(lower.contains("usa"), F.regexp_replace(text, address, "gnu address")).otherwise(text)
 
 
 def known_texts(spark: SparkSession) -> DataFrame:
@@ -107,8 +122,11 @@ def known_texts(spark: SparkSession) -> DataFrame:
 
 
 def known_digests(known: DataFrame) -> DataFrame:
-    """Digest and licence of each text of ``known``; texts without words are left out."""
-    return (known.select("license", canonical(F.col("text")).alias("text")).where("text != ''")
+    """Digest and licence of each text of ``known``, with its line breaks and
+    without them, since a copyright statement may end with its line. Texts
+    without words are left out."""
+    forms = F.explode(F.array("text", F.regexp_replace("text", r"\s+", " "))).alias("text")
+    return (known.select("license", forms).select("license", canonical(F.col("text")).alias("text")).where("text != ''")
             .groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license")))
 
 

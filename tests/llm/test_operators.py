@@ -209,6 +209,22 @@ def test_full_licence_texts(spark):
         (i, name) for i, (name, _) in enumerate(texts)]
 
 
+def test_licences_beside_copyright_statements(spark):
+    mit, bsd = (dict(reversed(licenses.KNOWN_TEXTS[:10]))[name] for name in ("MIT", "BSD-3-Clause"))
+    gpl = Path(licenses.__file__).with_name("license_texts").joinpath("GPL-2.0.txt").read_text()
+    # Names and years are made up for this test.
+    texts = [("MIT", "Copyright (c) 2021 Acme. Licensed under the MIT License."),
+             ("MIT", "Copyright 2021 J. Doe Jr. and Acme, Inc. Released under the MIT License."),
+             ("MIT", " ".join(f"MIT License Copyright (c) 2020 Jane {mit}".split())),
+             ("BSD-3-Clause", f"Copyright (c) 2020, Jane\nAll rights reserved.\n\n{bsd}"),
+             ("BSD-3-Clause", f"Copyright Acme Inc.\r\n\r\n{bsd}"),
+             ("GPL-2.0", " ".join(gpl.split())),
+             (None, "Copyright (c) 2021 Acme. Ask before use. Licensed under the MIT License.")]
+    found = licenses.scan_licenses(spark.createDataFrame(
+        [*enumerate(text for _, text in texts)], "doc_id long, text string")).where("whole_text").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts) if name]
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = shingles.mix(np.arange(60, dtype=np.uint64))
     one, other = np.linspace(0.2, 4, 60), np.linspace(4, 0.2, 60)
