@@ -153,6 +153,12 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     texts are each a class of their own. Rows that repeat a ``doc_id`` count as
     one document if their texts agree, else their classes are joined; rows
     without ``doc_id`` are left out. Only ``doc_id`` and ``text`` are read.
+
+    A pair of similarity 0.8 agrees in no band of its signatures once in 1,500
+    times. It is still linked if other candidates tie both texts into a cluster
+    of at most ``TASK_SHINGLES``, where all pairs are compared. In a larger
+    cluster such a pair is compared only if chance deals both texts to one
+    task; else they share a class only if links through other texts join them.
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     signed = stored(_sign(documents), "signatures")
