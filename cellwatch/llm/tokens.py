@@ -79,6 +79,13 @@ class TextEncoder:
     def decode(self, ids: np.ndarray) -> str:
         return self._fast.decode_bytes(ids.tolist()).decode("utf-8", errors="replace")
 
+    def token_bytes(self, token_id: int) -> bytes:
+        """The bytes that an id stands for; none for ids that the file leaves out."""
+        try:
+            return self._fast.decode_single_token_bytes(token_id)
+        except KeyError:
+            return b""
+
     def _library(self) -> Tokenizer:
         if self._exact is None:
             self._exact = Tokenizer.from_file(self.path)
