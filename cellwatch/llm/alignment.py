@@ -28,7 +28,7 @@ from cellwatch.llm.tokens import default_vocabulary, text_encoder
 
 SPACE_MARK = "▁"
 # Bytes of text that are compared at once, and of a text's parts.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 TEXT_COST = 64  # bytes that an empty text counts for
 PART_BYTES = 1 << 20
 # A pair of ids as one number: the first vocabulary's id times this, plus the second's.

@@ -71,7 +71,7 @@ def plain(texts):
             for i, ((groups, links), text) in enumerate(zip(rows, written))]
 
 
-@pytest.mark.parametrize("chunk_bytes", [500, 4 << 20])
+@pytest.mark.parametrize("chunk_bytes", [500, 1 << 20])
 def test_equals_plain_version(spark, monkeypatch, chunk_bytes):
     monkeypatch.setattr(alignment, "CHUNK_BYTES", chunk_bytes)
     rows = [(i, text, "n", "x") for i, text in enumerate(TEXTS)]
