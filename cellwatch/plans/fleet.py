@@ -13,7 +13,9 @@ from pyspark.sql.window import Window
 from cellwatch.functions import health as H
 from cellwatch.operators.latest import latest_per_key, latest_row
 from cellwatch.operators.scoring import attach_scores, scores_for_keys
+from cellwatch.session import scratch_path
 from cellwatch.sources import tables
+from cellwatch.sources.dated import DatedTable
 
 # End of the observed telemetry span; the default "now" of time-window queries
 # so that results do not depend on the wall clock.
@@ -206,21 +208,14 @@ def hourly_rollup_frame(readings: DataFrame, scores: DataFrame) -> DataFrame:
                  F.avg("failure_probability").alias("avg_failure_prob")))
 
 
-def write_rollup(rollup: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store a rollup as Parquet partitioned by bucket date."""
-    (rollup.withColumn("date", F.to_date("bucket"))
-     .repartitionByRange("date", "battery_id", "bucket")
-     .write.mode(mode).partitionBy("date").parquet(path))
-
-
 def hourly_rollup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Hourly per-battery rollup (the materialised hourly view); written as a
-    date-partitioned table when ``output_path`` is given."""
+    """Hourly per-battery rollup (the materialised hourly view), added to the
+    table at ``output_path``, or a new one, in the place of the days it covers."""
     rollup = hourly_rollup_frame(tables.readings(spark, data_dir), tables.scores(spark, data_dir))
-    if output_path:
-        write_rollup(rollup, output_path)
-        return spark.read.parquet(output_path).drop("date")
-    return rollup
+    table = DatedTable(spark, output_path or scratch_path(spark, "hourly"), rollup.schema, "bucket")
+    parts = table.write(rollup, ("battery_id", "bucket"))
+    table.replace(table.latest(), {part.day for part in parts}, parts)
+    return table.read()
 
 
 def battery_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def written(table, purpose: str, path: str | None = None):
+    """The table, written to the new folder ``path``, by default one under the
+    shared checkpoint folder, and read back from there."""
+    path = path or scratch_path(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's RDD checkpoint folder at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

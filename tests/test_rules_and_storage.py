@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cellwatch.plans import rules, storage
+from cellwatch.plans import maintenance, rules, storage
 from oracle import assert_same, oracle_frame
 
 QUERIES = {
@@ -19,10 +19,11 @@ QUERIES = {
     "threshold_bands": rules.threshold_bands,
     "validate_telemetry": rules.validate_telemetry,
     "scoring_features": rules.scoring_features,
-    "telemetry_retention": storage.telemetry_retention,
-    "cold_compaction": storage.cold_compaction,
-    "rollup_refresh": storage.rollup_refresh,
+    "telemetry_retention": maintenance.telemetry_retention,
+    "cold_compaction": maintenance.cold_compaction,
+    "rollup_refresh": maintenance.rollup_refresh,
     "training_file_load": storage.training_file_load,
+    "store_maintenance": maintenance.store_maintenance,
 }
 
 
