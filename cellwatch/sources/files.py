@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, located = _located(spark, path)
+    return system.exists(located) and system.getFileStatus(located).isFile()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in ``folder``, in order; none if it is absent."""
     system, located = _located(spark, folder)
