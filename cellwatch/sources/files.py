@@ -38,6 +38,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, without its end."""
+    jvm = spark._jvm
+    system, located = _located(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(system.open(located), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a file that appears whole or not at all. An existing file stays, and
     the call fails: of two writers of the same name one wins."""
