@@ -1,21 +1,11 @@
 """Exact quantiles without holding a whole column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value with its count in one
-aggregation buffer, merged in a single final task: on a large table that is
-the whole column in one task's memory. Here an exact quantile is found in
-three scans, each a partial aggregate:
-
-1. count the non-missing values of each column;
-2. take approximate quantiles just below and just above each wanted rank
-   (rank error at most ``n / accuracy``, with the accuracy chosen from ``n``
-   so that the bracket between them holds a bounded number of values);
-3. count the values below each bracket and fetch the distinct values inside
-   it with their multiplicities.
-
-The exact order statistics then lie inside the brackets; they are combined
-with linear interpolation at position ``p * (n - 1)``, as ``percentile`` does.
-When a column is small enough, step 2 is skipped and the bracket is the whole
-column.
+aggregation buffer. Here each wanted rank is bracketed by two values, which
+approximate quantiles of the values between them move closer together, until
+few values are left in between; these are fetched with their counts. A round
+takes two scans for any number of columns and quantiles, and leaves about one
+value in 2,500 between the bounds.
 """
 
 from __future__ import annotations
@@ -25,83 +15,66 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of values a bracket is meant to hold (the distinct values
-# inside it are brought to the driver).
+# Values between the bounds of a rank that are brought to the driver, at most.
 MAX_BRACKET_VALUES = 50_000
-
-
-def _interpolate(position: float, lo_rank: int, values: list[tuple[float, int]]) -> float:
-    """Value at fractional rank ``position`` among sorted (value, count) pairs
-    whose first value has rank ``lo_rank``."""
-    lower, higher = math.floor(position), math.ceil(position)
-
-    def at(rank: int) -> float:
-        seen = lo_rank
-        for v, n in values:
-            seen += n
-            if rank < seen:
-                return v
-        raise LookupError(rank)
-
-    lv = at(lower)
-    if higher == lower:
-        return lv
-    hv = at(higher)
-    return (higher - position) * lv + (position - lower) * hv
+ACCURACY = 10_000
 
 
 def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs: list[float],
                     max_bracket_values: int = MAX_BRACKET_VALUES) -> dict[str, list[float | None]]:
     """Exact quantiles ``probs`` of each named column expression over its
-    non-NULL values (NULL results for an empty column)."""
-    names = list(columns)
-    counts = df.agg(*[F.count(columns[n]).alias(n) for n in names]).first()
-    wide = [n for n in names if counts[n] > max_bracket_values]
-    bounds: dict[str, dict[float, float]] = {}
-    delta = 0.0
-    if wide:
-        accuracy = max(10_000, int(math.ceil(8 * max(counts[n] for n in wide) / max_bracket_values)))
-        delta = 2.0 / accuracy
-        edges = sorted({_clamp(p + s * delta) for p in probs for s in (-1, 1)})
-        approx = df.agg(*[F.percentile_approx(columns[n], F.array(*[F.lit(e) for e in edges]), accuracy)
-                          .alias(n) for n in wide]).first()
-        bounds = {n: dict(zip(edges, approx[n])) for n in wide}
-    out: dict[str, list[float | None]] = {}
-    for n in names:
-        if counts[n] == 0:
-            out[n] = [None] * len(probs)
-        elif n not in bounds:
-            below, values = _bracket(df, columns[n], None, None)
-            out[n] = [_interpolate(p * (counts[n] - 1), below, values) for p in probs]
-        else:
-            out[n] = [_exact(df, columns[n], counts[n], p, bounds[n][_clamp(p - delta)],
-                             bounds[n][_clamp(p + delta)]) for p in probs]
-    return out
-
-
-def _clamp(p: float) -> float:
-    return min(1.0, max(0.0, p))
-
-
-def _bracket(df: DataFrame, value: Column, lo, hi) -> tuple[int, list[tuple[float, int]]]:
-    """One scan: how many values lie below ``lo``, and each distinct value in
-    [lo, hi] with its count (None bounds are open)."""
-    vals = df.select(value.alias("_v")).where(F.col("_v").isNotNull())
-    if hi is not None:
-        vals = vals.where(F.col("_v") <= F.lit(hi))
-    inside = F.col("_v") >= F.lit(lo) if lo is not None else F.lit(True)
-    rows = (vals.groupBy(F.when(inside, F.col("_v")).alias("_k"))
-            .agg(F.count(F.lit(1)).alias("_n")).collect())
-    below = sum(r["_n"] for r in rows if r["_k"] is None)
-    return below, sorted((r["_k"], r["_n"]) for r in rows if r["_k"] is not None)
-
-
-def _exact(df: DataFrame, value: Column, n: int, p: float, lo, hi) -> float:
-    position = p * (n - 1)
-    below, values = _bracket(df, value, lo, hi)
-    held = sum(c for _, c in values)
-    if not (below <= math.floor(position) and math.ceil(position) < below + held):
-        # The approximate bounds missed the ranks (outside their guarantee):
-        # fall back to the whole column.
-        below, values = _bracket(df, value, None, None)
-    return _interpolate(position, below, values)
+    non-NULL values, interpolated at position ``p * (n - 1)`` as ``percentile``
+    does (NULL results for an empty column)."""
+    ranks = [(name, p) for name in columns for p in probs]
+    bounds = {rank: (-math.inf, math.inf) for rank in ranks}
+    position: dict[tuple[str, float], float] = {}
+
+    def held(rank: tuple[str, float]) -> Column:
+        """The value where it lies within the bounds."""
+        low, high = bounds[rank]
+        return F.when(columns[rank[0]].between(low, high), columns[rank[0]])
+
+    while True:
+        # For each rank: values below its bounds, within them, and strictly between them.
+        counts = df.agg(F.array(*(
+            F.array(F.count_if(columns[name] < bounds[name, p][0]), F.count(held((name, p))),
+                    F.count_if((columns[name] > bounds[name, p][0]) & (columns[name] < bounds[name, p][1])))
+            for name, p in ranks))).first()[0]
+        found = dict(zip(ranks, counts))
+        if not position:  # nothing is out of bounds yet
+            position = {rank: rank[1] * (found[rank][1] - 1) for rank in ranks}
+        wide = [rank for rank in ranks if found[rank][2] > max_bracket_values]
+        if not wide:
+            break
+        edges = []
+        for rank in wide:
+            below, within, _ = found[rank]
+            share, slack = (position[rank] - below) / within, 2 / ACCURACY + 2 / within
+            edges.append(F.percentile_approx(held(rank), F.array(
+                F.lit(max(0.0, share - slack)), F.lit(min(1.0, share + slack))), ACCURACY))
+        bounds |= dict(zip(wide, map(tuple, df.agg(F.array(*edges)).first()[0])))
+
+    values: dict[tuple[str, float], list[tuple[float, int]]] = {rank: [] for rank in ranks}
+    inside = F.inline(F.array(*(F.struct(F.lit(i).alias("rank"), held(rank).cast("double").alias("value"))
+                                for i, rank in enumerate(ranks))))
+    for row in df.select(inside).where("value IS NOT NULL").groupBy("rank", "value").count().collect():
+        values[ranks[row.rank]].append((row.value, row["count"]))
+    return {name: [_interpolated(position[name, p], found[name, p][0], sorted(values[name, p])) for p in probs]
+            for name in columns}
+
+
+def _interpolated(position: float, below: int, values: list[tuple[float, int]]) -> float | None:
+    """Value at the fractional ``position`` of a column of which ``below`` values
+    come before the given ones (value, count)."""
+    if not values:
+        return None
+    lower, higher = math.floor(position), math.ceil(position)
+    found = {}
+    for value, count in values:
+        for rank in (lower, higher):
+            if below <= rank < below + count:
+                found[rank] = value
+        below += count
+    if lower == higher:
+        return found[lower]
+    return (higher - position) * found[lower] + (position - lower) * found[higher]

@@ -50,6 +50,15 @@ def ordinal_blocks(df: DataFrame, order_col: str, target_rows: int | None = None
     return df.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(target_rows)))
 
 
+def with_statistics(df: DataFrame, key: str, *statistics) -> DataFrame:
+    """Rows with aggregates over their whole series. They are attached by series
+    and block, which keeps a long series spread over many tasks for the
+    scans that follow."""
+    per_series = df.groupBy(key).agg(*statistics)
+    per_block = df.select(key, "_blk").distinct().join(per_series, key)
+    return df.join(per_block, [key, "_blk"], "left")
+
+
 def series_scan(df: DataFrame, key: str, order_cols: list[str], *,
                 sums: dict[str, Column] | None = None,
                 ffill: dict[str, Column] | None = None,

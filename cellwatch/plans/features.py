@@ -171,12 +171,11 @@ STRESS_INPUTS = ["Battery_Temperature", "Battery_Voltage", "Battery_Current"]
 
 def stress_frame(filled: DataFrame) -> DataFrame:
     """stress_score and cumulative_stress on gap-filled inputs (needs ``_blk``)."""
-    stats = filled.groupBy(KEY).agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in STRESS_INPUTS],
+    j = S.with_statistics(
+        filled, KEY, *[F.avg(c).alias(f"_m_{c}") for c in STRESS_INPUTS],
         *[F.stddev_samp(c).alias(f"_s_{c}") for c in STRESS_INPUTS],
         F.avg("Battery_Temperature").alias("_mean_t"),
         F.max("Charge_Cycles").alias("_cmax"))
-    j = filled.join(stats, KEY, "left")
     zs = [F.abs(_div(F.col(c) - F.col(f"_m_{c}"), F.col(f"_s_{c}"))) for c in STRESS_INPUTS]
     stress = (zs[0] + zs[1] + zs[2]) / 3
     j = j.withColumn("stress_score", stress)
@@ -194,10 +193,8 @@ def stress_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def heuristic_frame(filled_stress: DataFrame) -> DataFrame:
     """Heuristic remaining-life features on the output of :func:`stress_frame`."""
     df = filled_stress.withColumn("overall", F.col("soh_n") * F.col("chs_n"))
-    per = df.groupBy(KEY).agg(
-        F.min_by("overall", F.col(ORDER)).alias("_first_overall"),
-        F.max("cumulative_stress").alias("_max_cum"))
-    df = df.join(per, KEY, "left")
+    df = S.with_statistics(df, KEY, F.min_by("overall", F.col(ORDER)).alias("_first_overall"),
+                           F.max("cumulative_stress").alias("_max_cum"))
     c, t = F.col("Charge_Cycles"), F.col("Battery_Temperature")
     left = F.col("_cmax") - c
     return df.select(

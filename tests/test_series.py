@@ -129,3 +129,15 @@ def test_feature_table_reads_its_checkpoints_not_the_file(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Scan parquet" not in plan
     assert plan.count("Exchange") <= 12
+
+
+def test_running_stress_is_spread_over_blocks(spark, sf_tiny):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = features.stress_frame(features._filled_inputs(features.load(spark, sf_tiny)))
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = plan[plan.index("Window [sum("):]
+    layout = scan[scan.index("hashpartitioning("):].split(")")[0]
+    assert "battery_id" in layout and "_blk" in layout
