@@ -3,10 +3,11 @@
 1. Each text becomes its set of five-word shingles and a signature. Texts with
    equal sets are one class from here on.
 2. Bands of the signature that agree tie texts into candidate clusters.
-3. Within a cluster, similarities are computed exactly from the shingles. A
-   cluster too large for one task is dealt out twice at random, which ties
-   nearly all of its similar texts together; texts that agree in a band and
-   are still apart are then compared as well, so no candidate is lost.
+3. Texts of a cluster that agree in a band are linked if their similarity,
+   computed exactly from the shingles, is high enough. A cluster too large for
+   one task is dealt out twice at random, which finds enough of these links
+   to tie nearly all of its similar texts together; texts that agree in a band
+   and are still apart are then compared as well, so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -64,8 +65,10 @@ def unpack_shingles(data: bytes) -> np.ndarray:
     return filled.view("<u8").ravel()
 
 
-def link_similar(sets: list[np.ndarray], classes: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-    """For each set, the smallest class that links of at least ``similarity`` reach from its own.
+def link_similar(sets: list[np.ndarray], classes: np.ndarray, bands: np.ndarray,
+                 similarity: float = SIMILARITY) -> np.ndarray:
+    """For each set, the smallest class that links reach from its own. Linked are
+    sets of at least ``similarity`` that agree in one of their ``bands``.
 
     Sets of the largest class are not compared with each other, since every
     link that matters has an end outside it.
@@ -81,7 +84,8 @@ def link_similar(sets: list[np.ndarray], classes: np.ndarray, similarity: float
         marked[own] = True
         shared = np.bincount(owners[marked[codes]], minlength=len(sets))
         marked[own] = False
-        near = group[shared >= similarity * (sizes + sizes[index] - shared) - 1e-9]
+        near = group[(shared >= similarity * (sizes + sizes[index] - shared) - 1e-9)
+                     & (bands == bands[index]).any(axis=1)]
         group[np.isin(group, near)] = near.min()
     return group
 
@@ -98,7 +102,8 @@ def _compare(groups: DataFrame, texts: DataFrame) -> DataFrame:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").sort_values("node")
         classes = rows["class"].to_numpy()
-        reached = link_similar([unpack_shingles(data) for data in rows["shingles"]], classes)
+        reached = link_similar([unpack_shingles(data) for data in rows["shingles"]], classes,
+                               np.stack(rows["bands"].to_numpy()))
         links = pd.DataFrame({"a": classes, "b": reached})
         return links[links["a"] != links["b"]].drop_duplicates()
 
@@ -154,11 +159,10 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     one document if their texts agree, else their classes are joined; rows
     without ``doc_id`` are left out. Only ``doc_id`` and ``text`` are read.
 
-    A pair of similarity 0.8 agrees in no band of its signatures once in 1,500
-    times. It is still linked if other candidates tie both texts into a cluster
-    of at most ``TASK_SHINGLES``, where all pairs are compared. In a larger
-    cluster such a pair is compared only if chance deals both texts to one
-    task; else they share a class only if links through other texts join them.
+    A link joins two texts that are similar and agree in a band of their
+    signatures; a pair of similarity 0.8 agrees in none once in 1,500 times, and
+    then shares a class only through links with other texts. This holds for
+    clusters of any size.
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     signed = stored(_sign(documents), "signatures")
@@ -169,19 +173,20 @@ def group_duplicates(documents: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
     candidates = bands.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b"))
     clusters = connected_components(candidates).withColumnRenamed("component", "cluster")
-    members = stored(clusters.join(nodes.select("node", "size"), "node"), "clusters")
+    members = stored(clusters.join(nodes.select("node", "size", "bands"), "node"), "clusters")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 256):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([pack_shingles(shingles(text)) for text in texts_of(batch)], pa.binary())],
-                names=["node", "shingles"])
+                [batch.column("node"), batch.column("bands"),
+                 pa.array([pack_shingles(shingles(text)) for text in texts_of(batch)], pa.binary())],
+                names=["node", "bands", "shingles"])
 
-    texts = stored(documents.withColumnRenamed("doc_id", "node").join(members.select("node"), "node")
-                   .mapInArrow(cut, "node long, shingles binary"), "shingles")
+    texts = stored(documents.withColumnRenamed("doc_id", "node").join(members.select("node", "bands"), "node")
+                   .mapInArrow(cut, "node long, bands array<long>, shingles binary"), "shingles")
     copies = filled.join(nodes.select("digest", "size", "node"), ["digest", "size"]).select(
         F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    classes = connected_components(_link_clusters(members, bands, texts).unionByName(copies))
+    classes = connected_components(_link_clusters(members.drop("bands"), bands, texts).unionByName(copies))
     return (signed.select("doc_id").distinct().join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
 

@@ -27,6 +27,8 @@ TRIGGER = re.compile(r"[0-9@]")
 WINDOW, STRIDE = 64, 32
 # Labelled documents that the tagger is fitted on, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 3000
+# Windows of each of them, drawn from its whole text.
+TRAINING_WINDOWS = 4
 # Digits that a span of the tagger may hold.
 DIGITS = {"email": (0, 99), "ip": (4, 12), "card": (16, 19), "phone": (9, 15)}
 
@@ -119,9 +121,21 @@ def training_windows(text: str, seed: int) -> Iterator[tuple[np.ndarray, np.ndar
             yield (np.pad(codes[begin:free], (0, WINDOW - size)), np.pad(tags[begin:free], (0, WINDOW - size)))
 
 
-def learn_personal_data(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> Tagger | None:
+def drawn(items: Iterator, count: int, seed: int) -> list:
+    """``count`` of the items, each with the same chance, holding no more than these at a time."""
+    random, kept = np.random.default_rng(seed), []
+    for number, item in enumerate(items):
+        place = number if number < count else int(random.integers(number + 1))
+        if place < count:
+            kept[place:place + 1] = [item]
+    return kept
+
+
+def learn_personal_data(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS,
+                        training_windows_each: int = TRAINING_WINDOWS) -> Tagger | None:
     """Fit the tagger on at most ``training_documents`` documents that hold a
-    digit or an @; None if there are none."""
+    digit or an @, and on at most ``training_windows_each`` windows of each,
+    drawn from its whole text; None if there are none."""
     marked = documents.where("doc_id IS NOT NULL").where(F.col("text").rlike("[0-9@]"))
     place = F.xxhash64("doc_id")
     chosen = marked.select("doc_id").distinct().orderBy(place, "doc_id").limit(training_documents)
@@ -129,7 +143,8 @@ def learn_personal_data(documents: DataFrame, training_documents: int = TRAINING
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 256):
             rows = [window for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch))
-                    for window, _ in zip(training_windows(text, doc_id & 0x7FFFFFFF), range(4))]
+                    for window in drawn(training_windows(text, doc_id & 0x7FFFFFFF), training_windows_each,
+                                        doc_id & 0x7FFFFFFF)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part.astype(np.uint8).tobytes() for part in parts], pa.binary())
                  for parts in (zip(*rows) if rows else ([], []))], names=["codes", "tags"])

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import regex
 
 SHINGLE_WORDS = 5
+# Outside ASCII: characters of scripts written without spaces, each a word of
+# its own, and characters that belong to no word.
+APART = regex.compile(r"(?V1)[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]|[^\p{L}\p{M}\p{N}\x00-\x7F]")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
@@ -17,8 +21,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash per word: runs of letters and digits in lower case."""
-    data = np.frombuffer(text.lower().encode(), np.uint8)
+    """A 64-bit hash per word: runs of letters and digits in lower case. In
+    scripts written without spaces every character is a word."""
+    text = text.lower()
+    if not text.isascii() and APART.search(text):
+        text = APART.sub(lambda found: f" {found[0]} " if found[0].isalpha() else " ", text)
+    data = np.frombuffer(text.encode(), np.uint8)
     inside = (data >= 0x80) | ((data >= 0x61) & (data <= 0x7A)) | ((data >= 0x30) & (data <= 0x39))
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
     starts, ends = edges[::2], edges[1::2]

@@ -232,7 +232,7 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((first == second).mean() - np.minimum(one, other).sum() / np.maximum(one, other).sum()) < 0.03
 
 
-@pytest.mark.parametrize("task_shingles", [300, 12_000])
+@pytest.mark.parametrize("task_shingles", [300, 2_000, 12_000])
 def test_duplicate_classes_equal_brute_force(spark, monkeypatch, task_shingles):
     monkeypatch.setattr(duplicates, "TASK_SHINGLES", task_shingles)
     pick, texts = random.Random(4), [None, "", "two words", "Two  words!"]
@@ -254,6 +254,30 @@ def test_duplicate_classes_equal_brute_force(spark, monkeypatch, task_shingles):
     assert dict(duplicates.group_duplicates(frame).collect()) == dict(enumerate(group))
 
 
+def test_only_pairs_with_a_common_band_are_linked():
+    sets, apart = [np.arange(10, dtype=np.uint64)] * 2, np.array([[1, 2], [3, 4]])
+    assert duplicates.link_similar(sets, np.array([5, 6]), apart).tolist() == [5, 6]
+    assert duplicates.link_similar(sets, np.array([5, 6]), apart % 2).tolist() == [5, 5]
+
+
+def test_near_copies_in_other_scripts_and_quotes(spark):
+    pick = random.Random(6)
+    chinese = "".join(pick.choice("天地人你我他山水火木金土日月星云雨风花鸟") for _ in range(220))
+    english = prose(9, 150)
+    texts = [chinese, chinese[:100] + "新" + chinese[101:], english.replace(" walks ", ' "walks" '),
+             english.replace(" walks ", " \u201cwalks\u201d\u00a0"), prose(10, 150), chinese[::-1]]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert dict(duplicates.group_duplicates(frame).collect()) == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 5}
+    accented = "e\u0301te\u0301 Größe naïve"
+    assert len(shingles.word_hashes(accented)) == 3
+
+
+def test_training_windows_come_from_the_whole_text():
+    places = [place for seed in range(300) for place in personal.drawn(iter(range(40)), 4, seed)]
+    assert len(places) == 1200 and all(10 <= places.count(place) <= 55 for place in range(40))
+    assert personal.drawn(iter("ab"), 4, 1) == ["a", "b"]
+
+
 def test_vector_links_equal_brute_force(spark):
     random_ = np.random.default_rng(3)
     centres = random_.normal(size=(5, 16))
