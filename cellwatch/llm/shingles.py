@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import regex
 
 SHINGLE_WORDS = 5
+# Latin letters need no closer look, which is many times faster to tell.
+UNUSUAL = re.compile(r"[^\x00-\x7FÀ-ÖØ-öø-ɏ]")
 # Outside ASCII: characters of scripts written without spaces, each a word of
 # its own, and characters that belong to no word.
 APART = regex.compile(r"(?V1)[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]|[^\p{L}\p{M}\p{N}\x00-\x7F]")
@@ -24,7 +28,7 @@ def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash per word: runs of letters and digits in lower case. In
     scripts written without spaces every character is a word."""
     text = text.lower()
-    if not text.isascii() and APART.search(text):
+    if UNUSUAL.search(text):
         text = APART.sub(lambda found: f" {found[0]} " if found[0].isalpha() else " ", text)
     data = np.frombuffer(text.encode(), np.uint8)
     inside = (data >= 0x80) | ((data >= 0x61) & (data <= 0x7A)) | ((data >= 0x30) & (data <= 0x39))
