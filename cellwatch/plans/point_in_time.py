@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+from pyarrow import compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,7 +84,7 @@ def look_up(readings: pa.Table, scores: pa.Table) -> pa.Table:
     newest = known_in(values, stored, np.zeros_like(end), end, asked)["newest"]
     day = known_in(values, stored, start, end, asked)
     latest = readings.select(["time", *LATEST]).take(pa.array(newest, mask=newest < 0)).combine_chunks().to_struct_array()
-    known = pa.compute.if_else(pa.array(newest >= 0), latest, None)
+    known = compute.if_else(pa.array(newest >= 0), latest, None)
     return pa.table([scores["score_id"], known, *(pa.array(day[name]) for name in FOUND)],
                     names=["score_id", "latest", *FOUND])
 
