@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,10 @@ TRIGGER = re.compile(r"[0-9@]")
 WINDOW, STRIDE = 64, 32
 # Labelled documents that the tagger is fitted on, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 3000
-# Windows of each of them, drawn from its whole text.
-TRAINING_WINDOWS = 4
+# Places in each of them, drawn from its whole text, and how often each is written anew.
+TRAINING_WINDOWS, WRITINGS = 4, 6
+# Long texts are tagged in pieces of this many characters that see this far beyond their ends.
+PIECE, MARGIN = 1 << 16, 4 * WINDOW
 # Digits that a span of the tagger may hold.
 DIGITS = {"email": (0, 99), "ip": (4, 12), "card": (16, 19), "phone": (9, 15)}
 
@@ -96,29 +100,59 @@ def _loosen(kind: str, written: str, random: np.random.Generator) -> str:
     return written
 
 
-def training_windows(text: str, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows round the text's digits and @, half of their spans loosened."""
-    random = np.random.default_rng(seed)
-    spans = sorted((start, end, kind) for kind, found in find_exact(text).items() for start, end in found)
-    pieces, tags, at = [], [], 0
+def _plain_number(random: np.random.Generator) -> str:
+    """A date, a time, an amount, a version or a count: numbers that are nobody's data."""
+    a, b, c = (int(n) for n in random.integers(1, (29, 13, 1000)))
+    return str(random.choice([f"20{a:02}-{b:02}-{a:02}", f"{a}.{b}.20{a:02}", f"{b}:{a + 30}", f"{a},{c:03}.{b:02}",
+                              f"{b}.{a}.{c}", f"{c * 7919}", f"{c}", f"{a},{c:03},{c:03}"]))
+
+
+def _rewritten(text: str, spans: list[tuple[int, int, str]], random: np.random.Generator) -> tuple[str, list[int]]:
+    """The text with other digits in its spans, half of these loosened and some
+    next to plain numbers; and the tag of each of its characters."""
+    pieces: list[tuple[str, int]] = []
+    at = 0
     for start, end, kind in spans:
-        if start < at:
-            continue
         written = text[start:end]
+        if kind == "ip":
+            written = ".".join(str(part) for part in random.integers(0, 256, 4))
+        else:
+            written = re.sub("[0-9]", lambda _: str(random.integers(10)), written)
         if random.random() < 0.5:
             written = _loosen(kind, written, random)
-        pieces += [text[at:start], written]
-        tags += [0] * (start - at) + [KINDS.index(kind) + 1] * len(written)
+        pieces.append((text[at:start], 0))
+        if random.random() < 0.2 and text[at:start][-1:].isspace():
+            pieces.append((_plain_number(random) + " ", 0))
+        pieces.append((written, KINDS.index(kind) + 1))
+        if random.random() < 0.2 and text[end:end + 1].isspace():
+            pieces.append((" " + _plain_number(random), 0))
         at = end
-    text = "".join(pieces) + text[at:]
-    codes, tags = character_codes(text), np.array(tags + [0] * (len(text) - len(tags)), dtype=np.int64)
-    free = 0
-    for match in TRIGGER.finditer(text):
-        if match.start() >= free:
-            begin = max(0, match.start() - int(random.integers(4, WINDOW - 4)))
-            free = begin + WINDOW
-            size = len(codes[begin:free])
-            yield (np.pad(codes[begin:free], (0, WINDOW - size)), np.pad(tags[begin:free], (0, WINDOW - size)))
+    pieces.append((text[at:], 0))
+    return "".join(piece for piece, _ in pieces), [tag for piece, tag in pieces for _ in piece]
+
+
+def training_windows(text: str, places: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes and tags of windows round ``places`` of the text's digits and @,
+    drawn from all of it, each in ``WRITINGS`` writings."""
+    spans, free = [], 0
+    for start, end, kind in sorted((a, b, kind) for kind, found in find_exact(text).items() for a, b in found):
+        if start >= free:
+            spans.append((start, end, kind))
+            free = end
+    starts = [start for start, _, _ in spans]
+    random = np.random.default_rng(seed)
+    for place in drawn((match.start() for match in TRIGGER.finditer(text)), places, seed):
+        begin, end = max(0, place - WINDOW), place + WINDOW
+        near = spans[max(0, bisect_left(starts, begin) - 1):bisect_left(starts, end)]
+        near = [span for span in near if span[1] > begin]
+        if near:
+            begin, end = min(begin, near[0][0]), max(end, near[-1][1])
+        for _ in range(WRITINGS):
+            written, tags = _rewritten(text[begin:end], [(a - begin, b - begin, kind) for a, b, kind in near], random)
+            marks = [match.start() for match in TRIGGER.finditer(written)]
+            first = max(0, int(random.choice(marks)) - int(random.integers(4, WINDOW - 4)))
+            parts = character_codes(written)[first:first + WINDOW], np.array(tags[first:first + WINDOW])
+            yield tuple(np.pad(part, (0, WINDOW - len(part))) for part in parts)
 
 
 def drawn(items: Iterator, count: int, seed: int) -> list:
@@ -134,8 +168,8 @@ def drawn(items: Iterator, count: int, seed: int) -> list:
 def learn_personal_data(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS,
                         training_windows_each: int = TRAINING_WINDOWS) -> Tagger | None:
     """Fit the tagger on at most ``training_documents`` documents that hold a
-    digit or an @, and on at most ``training_windows_each`` windows of each,
-    drawn from its whole text; None if there are none."""
+    digit or an @, round at most ``training_windows_each`` places of each, drawn
+    from its whole text; None if there are none."""
     marked = documents.where("doc_id IS NOT NULL").where(F.col("text").rlike("[0-9@]"))
     place = F.xxhash64("doc_id")
     chosen = marked.select("doc_id").distinct().orderBy(place, "doc_id").limit(training_documents)
@@ -143,8 +177,7 @@ def learn_personal_data(documents: DataFrame, training_documents: int = TRAINING
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 256):
             rows = [window for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch))
-                    for window in drawn(training_windows(text, doc_id & 0x7FFFFFFF), training_windows_each,
-                                        doc_id & 0x7FFFFFFF)]
+                    for window in training_windows(text, training_windows_each, doc_id & 0x7FFFFFFF)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part.astype(np.uint8).tobytes() for part in parts], pa.binary())
                  for parts in (zip(*rows) if rows else ([], []))], names=["codes", "tags"])
@@ -160,6 +193,31 @@ def learn_personal_data(documents: DataFrame, training_documents: int = TRAINING
 
 
 def tag_texts(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int]]]:
+    """Tagged spans of each text, in memory that does not grow with their length.
+
+    Long texts are cut into pieces that see ``MARGIN`` characters beyond their
+    ends; a span belongs to the piece it starts in.
+    """
+    found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+    pieces = [(index, begin) for index, text in enumerate(texts) for begin in range(0, len(text), PIECE)
+              if TRIGGER.search(text, begin, begin + PIECE + MARGIN)]
+    while pieces:
+        count, size = 0, 0
+        while count < len(pieces) and size < 4 * PIECE:
+            size += min(PIECE, len(texts[pieces[count][0]]) - pieces[count][1])
+            count += 1
+        group, pieces = pieces[:count], pieces[count:]
+        tagged = _tag_pieces(tagger, [texts[i][max(0, begin - MARGIN):begin + PIECE + MARGIN] for i, begin in group])
+        for (index, begin), spans in zip(group, tagged):
+            shift = max(0, begin - MARGIN)
+            for kind, start, end in spans:
+                start, end = start + shift, end + shift
+                if begin <= start < begin + PIECE and (not found[index] or start >= found[index][-1][2]):
+                    found[index].append((kind, start, end))
+    return found
+
+
+def _tag_pieces(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int]]]:
     """Tagged spans of each text.
 
     Windows overlap by half. Where two meet, their scores are blended, more of
@@ -212,17 +270,36 @@ def _plausible(kind: str, written: str) -> bool:
     return kind != "card" or passes_luhn(digits)
 
 
+def _whole(kind: str, text: str, start: int, end: int) -> Span:
+    """The span from its first to its last character that can be part of
+    it, with the rest of the name, word or number at either end."""
+    inner = str.isalnum if kind == "email" else lambda c: c in "0123456789"
+    opening = "" if kind == "email" else "(+"
+    while start < end and not (inner(text[start]) or text[start] in opening):
+        start += 1
+    while end > start and not inner(text[end - 1]):
+        end -= 1
+    if start < end:
+        while start and (text[start - 1] in LOCAL if kind == "email" else inner(text[start - 1]) and inner(text[start])):
+            start -= 1
+        while end < len(text) and inner(text[end]):
+            end += 1
+    return start, end
+
+
 def _added(text: str, exact: dict[str, list[Span]], tagged: list[tuple[str, int, int]]) -> dict[str, list[Span]]:
-    """Plausible tagged spans that touch no exact one."""
-    taken = [span for spans in exact.values() for span in spans]
+    """Plausible tagged spans, made whole, that touch no exact or earlier one."""
+    taken = sorted(span for spans in exact.values() for span in spans)
     added: dict[str, list[Span]] = {kind: [] for kind in KINDS}
+    free = near = 0
     for kind, start, end in tagged:
-        while start < end and text[start].isspace():
-            start += 1
-        while start < end and (text[end - 1].isspace() or text[end - 1] in ".,;:"):
-            end -= 1
-        if _plausible(kind, text[start:end]) and all(end <= a or b <= start for a, b in taken):
+        start, end = _whole(kind, text, start, end)
+        while near < len(taken) and taken[near][1] <= start:
+            near += 1
+        touched = any(b > start for a, b in takewhile(lambda span: span[0] < end, islice(taken, near, None)))
+        if start >= free and not touched and _plausible(kind, text[start:end]):
             added[kind].append((start, end))
+            free = end
     return added
 
 

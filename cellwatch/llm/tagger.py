@@ -35,28 +35,33 @@ class Tagger:
     bias: np.ndarray         # (tags,)
     transitions: np.ndarray  # (tags, tags), from and to
 
-    def _states(self, codes: np.ndarray, direction: int) -> tuple[np.ndarray, list]:
-        """Hidden states (time, rows, units) and what the backward pass needs."""
-        steps, rows = codes.shape
-        units = self.recurrent.shape[1]
-        hidden, cell = np.zeros((rows, units), np.float32), np.zeros((rows, units), np.float32)
-        states, kept = np.empty((steps, rows, units), np.float32), [None] * steps
-        for t in range(steps) if direction == 0 else reversed(range(steps)):
-            gates = self.inputs[direction][codes[t]] + hidden @ self.recurrent[direction]
-            gates[:, :3 * units] = _sigmoid(gates[:, :3 * units])
-            gates[:, 3 * units:] = np.tanh(gates[:, 3 * units:])
-            entering, forget, leaving, candidate = np.split(gates, 4, axis=1)
-            before, last = cell, hidden
+    def _states(self, codes: np.ndarray) -> tuple[np.ndarray, list]:
+        """Hidden states (direction, time, rows, units) and what the backward
+        pass needs. Both directions run side by side, the second from the end."""
+        (steps, rows), units = codes.shape, self.recurrent.shape[1]
+        entries = np.stack([self.inputs[0][codes], self.inputs[1][codes[::-1]]])
+        hidden, cell = np.zeros((2, 2, rows, units), np.float32)
+        states, kept = np.empty((2, steps, rows, units), np.float32), []
+        for t in range(steps):
+            gates = entries[:, t] + hidden @ self.recurrent
+            gates[..., :3 * units] = _sigmoid(gates[..., :3 * units])
+            gates[..., 3 * units:] = np.tanh(gates[..., 3 * units:])
+            entering, forget, leaving, candidate = np.split(gates, 4, axis=2)
+            before = cell
             cell = forget * cell + entering * candidate
             squashed = np.tanh(cell)
-            hidden = leaving * squashed
-            states[t], kept[t] = hidden, (gates, before, last, squashed)
+            hidden = states[:, t] = leaving * squashed
+            kept.append((gates, before, squashed))
         return states, kept
 
     def emissions(self, codes: np.ndarray) -> np.ndarray:
         """Tag scores (time, rows, tags) for windows given as (time, rows)."""
-        both = [self._states(codes, direction)[0] for direction in (0, 1)]
-        return np.concatenate(both, axis=2) @ self.output + self.bias
+        return _joined(self._states(codes)[0]) @ self.output + self.bias
+
+
+def _joined(states: np.ndarray) -> np.ndarray:
+    """States of both directions, (time, rows, 2 * units), in the order of time."""
+    return np.concatenate([states[0], states[1, ::-1]], axis=2)
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -85,51 +90,54 @@ def _crf_slopes(scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray) -
 def _slopes(model: Tagger, codes: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
     """Slopes of the loss by each weight array, in the order of the fields."""
     units = model.recurrent.shape[1]
-    passes = [model._states(codes, direction) for direction in (0, 1)]
-    joined = np.concatenate([states for states, _ in passes], axis=2)
+    states, kept = model._states(codes)
+    joined = _joined(states)
     by_score, by_transition = _crf_slopes(joined @ model.output + model.bias, tags, model.transitions)
     by_output = np.einsum("tru,trk->uk", joined, by_score)
     by_state = by_score @ model.output.T
-    by_inputs, by_recurrent = np.zeros_like(model.inputs), np.zeros_like(model.recurrent)
-    for direction, (_, kept) in enumerate(passes):
-        hidden = cell = 0
-        order = range(len(codes)) if direction else reversed(range(len(codes)))
-        for t in order:
-            gates, before, last, squashed = kept[t]
-            entering, forget, leaving, candidate = np.split(gates, 4, axis=1)
-            hidden = hidden + by_state[t, :, direction * units:(direction + 1) * units]
-            cell = cell + hidden * leaving * (1 - squashed ** 2)
-            change = np.concatenate([cell * candidate * entering * (1 - entering), cell * before * forget * (1 - forget),
-                                     hidden * squashed * leaving * (1 - leaving),
-                                     cell * entering * (1 - candidate ** 2)], axis=1)
-            np.add.at(by_inputs[direction], codes[t], change)
-            by_recurrent[direction] += last.T @ change
-            hidden, cell = change @ model.recurrent[direction].T, cell * forget
+    by_state = np.stack([by_state[..., :units], by_state[::-1, :, units:]])
+    changes = np.empty((2, *codes.shape, 4 * units), np.float32)
+    backward = np.ascontiguousarray(model.recurrent.transpose(0, 2, 1))
+    hidden = cell = 0
+    for t in reversed(range(len(codes))):
+        gates, before, squashed = kept[t]
+        entering, forget, leaving, candidate = np.split(gates, 4, axis=2)
+        hidden = hidden + by_state[:, t]
+        cell = cell + hidden * leaving * (1 - squashed ** 2)
+        change = np.concatenate([cell * candidate * entering * (1 - entering), cell * before * forget * (1 - forget),
+                                 hidden * squashed * leaving * (1 - leaving),
+                                 cell * entering * (1 - candidate ** 2)], axis=2)
+        changes[:, t] = change
+        hidden, cell = change @ backward, cell * forget
+    by_recurrent = np.stack([before.reshape(-1, units).T @ change.reshape(-1, 4 * units)
+                             for before, change in zip(states[:, :-1], changes[:, 1:])])
+    seen = np.eye(CODES, dtype=np.float32)
+    by_inputs = np.stack([seen[order.ravel()].T @ change.reshape(-1, 4 * units)
+                          for order, change in zip((codes, codes[::-1]), changes)])
     return [by_inputs, by_recurrent, by_output, by_score.sum(axis=(0, 1)), by_transition]
 
 
-def fit_tagger(codes: np.ndarray, tags: np.ndarray, tag_count: int, units: int = 12, passes: int = 10,
+def fit_tagger(codes: np.ndarray, tags: np.ndarray, tag_count: int, units: int = 16, steps: int = 1000,
                batch: int = 64, rate: float = 0.02, seed: int = 11) -> Tagger:
-    """Fit on windows (rows, time) of character codes and their tags, with Adam."""
+    """Fit on windows (rows, time) of character codes and their tags: ``steps``
+    steps of Adam, each on ``batch`` windows."""
     random = np.random.default_rng(seed)
     draw = lambda *shape: random.normal(0, 0.2, shape).astype(np.float32)
     model = Tagger(draw(2, CODES, 4 * units), draw(2, units, 4 * units), draw(2 * units, tag_count),
                    np.zeros(tag_count, np.float32), np.zeros((tag_count, tag_count), np.float32))
     weights = list(vars(model).values())
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    steps = passes * -(-len(codes) // batch)
-    step = 0
-    for _ in range(passes):
-        order = random.permutation(len(codes))
-        for start in range(0, len(codes), batch):
-            rows = order[start:start + batch]
-            step += 1
-            pace = rate * (1 - step / (steps + 1))
-            for w, m, s, slope in zip(weights, mean, square, _slopes(model, codes[rows].T, tags[rows].T)):
-                slope = np.clip(slope / len(rows), -1, 1)
-                m += 0.1 * (slope - m)
-                s += 0.01 * (slope ** 2 - s)
-                w -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
+    order = np.empty(0, np.int64)
+    for step in range(1, steps + 1):
+        while len(order) < batch:
+            order = np.append(order, random.permutation(len(codes)))
+        rows, order = order[:batch], order[batch:]
+        pace = rate * (1 - step / (steps + 1))
+        for w, m, s, slope in zip(weights, mean, square, _slopes(model, codes[rows].T, tags[rows].T)):
+            slope = np.clip(slope / batch, -1, 1)
+            m += 0.1 * (slope - m)
+            s += 0.01 * (slope ** 2 - s)
+            w -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
     return model
 
 
