@@ -117,7 +117,7 @@ def _slopes(model: Tagger, codes: np.ndarray, tags: np.ndarray) -> list[np.ndarr
     return [by_inputs, by_recurrent, by_output, by_score.sum(axis=(0, 1)), by_transition]
 
 
-def fit_tagger(codes: np.ndarray, tags: np.ndarray, tag_count: int, units: int = 16, steps: int = 1000,
+def fit_tagger(codes: np.ndarray, tags: np.ndarray, tag_count: int, units: int = 16, steps: int = 600,
                batch: int = 64, rate: float = 0.02, seed: int = 11) -> Tagger:
     """Fit on windows (rows, time) of character codes and their tags: ``steps``
     steps of Adam, each on ``batch`` windows."""
