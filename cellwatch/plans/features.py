@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwatch.functions.health import clip
 from cellwatch.operators import series as S
 from cellwatch.session import materialize
 from cellwatch.sources import tables
@@ -248,18 +249,20 @@ def degradation_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table_frame(tables.training_samples(spark, data_dir))
 
 
+def derived_labels(cycles: F.Column, temperature: F.Column, health: F.Column) -> tuple[F.Column, F.Column, F.Column]:
+    """Remaining life, failure risk and failure class from charge cycles, °C and
+    state of health in [0, 1]; NULL where one of these is."""
+    heat = F.greatest(F.lit(0.0), (temperature - 45) / 15)
+    rul = (1000 - cycles) * health * (1 - 0.2 * heat)
+    risk = 0.4 * (1 - health) + 0.3 * F.greatest(F.lit(0.0), (temperature - 35) / 45) + 0.3 * cycles / 1000
+    known = cycles.isNotNull() & temperature.isNotNull() & health.isNotNull()
+    risk = F.when(known, clip(risk, 0.0, 1.0))
+    return F.when(known, clip(rul, 0.0, 1000.0)), risk, (risk > 0.5).cast("int")
+
+
 def training_labels_frame(df: DataFrame) -> DataFrame:
-    df = normalized(df)
-    c, t, soh_n = F.col("Charge_Cycles"), F.col("Battery_Temperature"), F.col("soh_n")
-    heat = F.greatest(F.lit(0.0), (t - 45) / 15)
-    rul = (1000 - c) * soh_n * (1 - 0.2 * heat)
-    risk = 0.4 * (1 - soh_n) + 0.3 * F.greatest(F.lit(0.0), (t - 35) / 45) + 0.3 * c / 1000
-    from cellwatch.functions.health import clip
-    any_missing = c.isNull() | t.isNull() | soh_n.isNull()
-    rul_label = F.when(any_missing, F.lit(None)).otherwise(clip(rul, 0.0, 1000.0))
-    risk_label = F.when(any_missing, F.lit(None)).otherwise(clip(risk, 0.0, 1.0))
-    return df.select(ORDER, rul_label.alias("rul_label"), risk_label.alias("failure_risk"),
-                     F.when(any_missing, F.lit(None)).otherwise((risk_label > 0.5).cast("int")).alias("failure_class"))
+    rul, risk, failure = derived_labels(F.col("Charge_Cycles"), F.col("Battery_Temperature"), F.col("soh_n"))
+    return normalized(df).select(ORDER, rul.alias("rul_label"), risk.alias("failure_risk"), failure.alias("failure_class"))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

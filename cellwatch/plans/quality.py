@@ -9,6 +9,11 @@ which spreads even a battery holding a large share of all rows).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,3 +91,61 @@ def duplicate_insert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     mean and largest delay in seconds from the first insert's acceptance to a
     copy's."""
     return duplicate_insert_frame(tables.readings(spark, data_dir))
+
+
+# Measures whose joint behaviour is watched, and the squared distance that one
+# in a thousand normally distributed readings exceeds (chi-squared, 5 degrees).
+WATCHED = ("soc", "voltage", "current", "temperature", "power_consumption")
+FAR = 20.515
+FEWEST_NORMAL = 30
+
+
+def _inverse_correlations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add the inverse correlation matrix, row by row, to each group's
+    statistics; groups where a measure follows from the others drop out."""
+    size = len(WATCHED)
+    upper = list(combinations(range(size), 2))
+    for groups in batches:
+        matrices = []
+        for correlations in groups["correlations"]:
+            matrix = np.eye(size)
+            for (i, j), value in zip(upper, correlations):
+                matrix[i, j] = matrix[j, i] = value
+            regular = np.isfinite(matrix).all() and np.linalg.matrix_rank(matrix, hermitian=True) == size
+            matrices.append(np.linalg.inv(matrix).ravel().tolist() if regular else None)
+        yield groups.drop(columns="correlations").assign(inverse=matrices).dropna(subset=["inverse"])
+
+
+def reading_anomalies_frame(readings: DataFrame) -> DataFrame:
+    """See ``reading_anomalies``."""
+    group = ["battery_id", "is_charging"]
+    complete = readings.where(" AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in WATCHED))
+    normal = complete.where("soc BETWEEN 0 AND 100 AND soh BETWEEN 0 AND 100 AND temperature BETWEEN -40 AND 100")
+    statistics = normal.groupBy(*group).agg(
+        F.array(*map(F.avg, WATCHED)).alias("means"), F.array(*map(F.stddev_samp, WATCHED)).alias("deviations"),
+        F.array(*(F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+                  for a, b in combinations(WATCHED, 2))).alias("correlations"),
+        F.count("*").alias("normal")).where((F.col("normal") >= FEWEST_NORMAL) & (F.array_min("deviations") > 0))
+    models = statistics.drop("normal").mapInPandas(
+        _inverse_correlations, "battery_id string, is_charging boolean, means array<double>, deviations array<double>, "
+        "inverse array<double>")
+    same = [complete[name].eqNullSafe(models[name]) for name in group]
+    size = range(len(WATCHED))
+    # Distances in standard deviations do not depend on units.
+    off = F.array(*((F.col(name) - F.col("means")[i]) / F.col("deviations")[i] for i, name in enumerate(WATCHED)))
+    pull = F.array(*(sum(F.col("inverse")[len(WATCHED) * i + j] * F.col("off")[j] for j in size) for i in size))
+    # Leaving out measure i lowers the squared distance by pull[i]^2 / inverse[i][i].
+    share = F.array(*(F.col("pull")[i] * F.col("pull")[i] / F.col("inverse")[len(WATCHED) * i + i] for i in size))
+    return (complete.join(models, same).select("seq", complete["battery_id"], "time", "inverse", off.alias("off"))
+            .withColumn("pull", pull).withColumn("squared", sum(F.col("off")[i] * F.col("pull")[i] for i in size))
+            .where(F.col("squared") > FAR).withColumn("share", share)
+            .select("seq", "battery_id", "time", F.sqrt("squared").alias("distance"),
+                    F.array(*map(F.lit, WATCHED))[F.array_position("share", F.array_max("share")).cast("int") - 1]
+                    .alias("measure")))
+
+
+def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that do not fit how the battery's measures usually go together
+    while it is charging or not: their distance from the usual (Mahalanobis),
+    and the measure without which they would fit best."""
+    return reading_anomalies_frame(tables.readings(spark, data_dir))

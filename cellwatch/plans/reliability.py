@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.operators.running import ranged, running_totals
 from cellwatch.operators.scoring import reading_for_score
+from cellwatch.plans.fleet import OBSERVED_END
 from cellwatch.sources import tables
 
 MAX_CYCLES = 10_000
@@ -127,3 +128,32 @@ def drift_frame(samples: DataFrame, readings: DataFrame) -> DataFrame:
 def training_live_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far live readings have moved from the data that the models learned from."""
     return drift_frame(tables.training_samples(spark, data_dir), tables.readings(spark, data_dir))
+
+
+# ------------------------------------------------------------ ageing
+
+def ageing_frame(samples: DataFrame, times: DataFrame, as_of: str = OBSERVED_END) -> DataFrame:
+    """See ``ageing_trend``."""
+    end = F.lit(as_of).cast("timestamp")
+    used = (samples.where("SoH BETWEEN 0 AND 1").select("sample_id", "battery_id", "SoH")
+            .join(times.where((F.col("recorded_at") >= end - F.expr("INTERVAL 360 DAYS")) & (F.col("recorded_at") < end)),
+                  "sample_id")
+            .withColumn("months", (F.unix_micros("recorded_at") - F.unix_micros(end)) / (30 * 86400e6)))
+    recent = F.col("recorded_at") >= end - F.expr("INTERVAL 90 DAYS")
+
+    def rate(months: F.Column) -> F.Column:
+        return F.when(F.min(months) < F.max(months), F.regr_slope(100 * F.col("SoH"), months))
+
+    rates = used.groupBy("battery_id").agg(
+        F.count("*").alias("lines"), rate(F.col("months")).alias("soh_per_30_days"),
+        F.count_if(recent).alias("recent_lines"), rate(F.when(recent, F.col("months"))).alias("recent_soh_per_30_days"))
+    return rates.withColumn("speeding_up", F.expr(
+        "CASE WHEN soh_per_30_days IS NULL OR recent_soh_per_30_days IS NULL THEN NULL "
+        "ELSE recent_lines < lines AND recent_soh_per_30_days < soh_per_30_days END"))
+
+
+def ageing_trend(spark: SparkSession, data_dir: str, as_of: str = OBSERVED_END) -> DataFrame:
+    """How fast each battery's state of health changes, in percentage points per
+    30 days, over the 360 days before ``as_of`` and over the last 90 of them,
+    and whether its ageing speeds up."""
+    return ageing_frame(tables.training_samples(spark, data_dir), tables.read_table(spark, data_dir, "training_times"), as_of)

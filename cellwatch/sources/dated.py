@@ -58,10 +58,14 @@ class DatedTable:
     def latest(self) -> Version:
         """The newest version; without parts if the table does not exist yet."""
         names = [name for name in names_in(self.spark, f"{self.root}/versions") if name.endswith(".json")]
-        if not names:
+        return self.version(int(names[-1][:-5]) if names else 0)
+
+    def version(self, number: int) -> Version:
+        """An earlier version; 0 is the table before its first one, without parts."""
+        if not number:
             return Version()
-        content = json.loads(read_text(self.spark, f"{self.root}/versions/{names[-1]}"))
-        return Version(int(names[-1][:-5]), tuple(Part(**part) for part in content["parts"]), content["notes"])
+        content = json.loads(read_text(self.spark, f"{self.root}/versions/{number:09d}.json"))
+        return Version(number, tuple(Part(**part) for part in content["parts"]), content["notes"])
 
     def read(self, version: Version | None = None, days: Iterable[str | None] | None = None) -> DataFrame:
         """The rows of a version, of all days or of the given ones only."""

@@ -38,6 +38,9 @@ def typed(name: str, kind: T.DataType) -> tuple[Column, Column]:
     text = F.when(text == QUOTED_EMPTY, "").otherwise(text)
     if isinstance(kind, T.StringType):
         return text, F.lit(True)
+    if isinstance(kind, T.TimestampType):
+        value = F.trim(text).try_cast(kind)
+        return value, text.isNull() | (F.trim(text) == "") | value.isNotNull()
     number = F.trim(text).try_cast("double")
     value = number
     if isinstance(kind, T.IntegralType):

@@ -62,6 +62,11 @@ TRAINING_SCHEMA = T.StructType([
     T.StructField("Failure_Probability", T.LongType()),
 ])
 
+TRAINING_TIMES_SCHEMA = T.StructType([
+    T.StructField("sample_id", T.LongType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
 DRIVE_SCHEMA = T.StructType([
     T.StructField("signal_id", T.LongType()),
     T.StructField("battery_id", T.StringType()),
@@ -76,6 +81,7 @@ SCHEMAS = {
     "scores": SCORES_SCHEMA,
     "telemetry_messages": MESSAGES_SCHEMA,
     "training_samples": TRAINING_SCHEMA,
+    "training_times": TRAINING_TIMES_SCHEMA,
     "drive_signals": DRIVE_SCHEMA,
 }
 

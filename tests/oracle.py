@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["readings", "scores", "telemetry_messages", "training_samples", "drive_signals"]
+TABLES = ["readings", "scores", "telemetry_messages", "training_samples", "training_times", "drive_signals"]
 SQL_DIRS = [os.path.join(os.path.dirname(__file__), "..", "cellwatch", "plans", "sql"),
             os.path.join(os.path.dirname(__file__), "..", "cellwatch", "streaming")]
 

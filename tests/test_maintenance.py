@@ -52,19 +52,25 @@ def test_run_removes_old_rows_once(spark, store, scratch_dir):
     assert content(rollup.read()) == hours
 
 
+def folders(table):
+    """Each day's folders; the order within a day has no meaning."""
+    parts = table.latest().parts
+    return {day: {part.folder for part in parts if part.day == day} for day in {part.day for part in parts}}
+
+
 def test_late_rows_rewrite_only_their_days(spark, store, scratch_dir):
     rollup = M.rollup_store(spark, f"{scratch_dir}/rollup")
     M.maintain(store, rollup, AS_OF)
-    first = {part.day: part.folder for part in store.latest().parts}
-    old_hours = {part.day: part.folder for part in rollup.latest().parts}
+    first = folders(store)
+    old_hours = folders(rollup)
     late = [row for row in made_up_rows(1000) if row[1].day == 30 and row[1].month == 6 or row[1].day == 10]
     store.append(spark.createDataFrame(late, tables.READINGS_SCHEMA), M.READINGS_ORDER)
     everything = content(store.read())
     M.maintain(store, rollup, AS_OF)
-    second = {part.day: part.folder for part in store.latest().parts}
+    second = folders(store)
     assert content(store.read()) == everything
     assert {day for day in second if second[day] == first.get(day)} == {"2025-06-01", "2025-06-23", "2025-06-24"}
-    hours = {part.day: part.folder for part in rollup.latest().parts}
+    hours = folders(rollup)
     assert {day for day in hours if hours[day] != old_hours.get(day)} == {"2025-06-30"}
     assert {"2025-05-30", "2000-01-01"} <= set(hours)
 

@@ -10,7 +10,7 @@ from cellwatch.sources import tables
 from oracle import assert_same, oracle_frame
 
 QUERIES = {"prediction_intervals": reliability.prediction_intervals, "failure_survival": reliability.failure_survival,
-           "training_live_drift": reliability.training_live_drift}
+           "training_live_drift": reliability.training_live_drift, "ageing_trend": reliability.ageing_trend}
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
