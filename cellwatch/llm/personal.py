@@ -13,7 +13,6 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,9 @@ KINDS = ("email", "ip", "card", "phone")
 # Every span holds one of these, so a window without any needs no tagging.
 TRIGGER = re.compile(r"[0-9@]")
 WINDOW, STRIDE = 64, 32
-# Labelled documents that the tagger is fitted on, chosen by a hash of their id.
-TRAINING_DOCUMENTS = 3000
+# Labelled documents that the tagger is fitted on, chosen by a hash of their id:
+# with the windows below about as many as the fit takes in.
+TRAINING_DOCUMENTS = 1500
 # Places in each of them, drawn from its whole text, and how often each is written anew.
 TRAINING_WINDOWS, WRITINGS = 4, 6
 # Long texts are tagged in pieces of this many characters that see this far beyond their ends.
@@ -270,17 +270,18 @@ def _plausible(kind: str, written: str) -> bool:
     return kind != "card" or passes_luhn(digits)
 
 
-def _whole(kind: str, text: str, start: int, end: int) -> Span:
-    """The span from its first to its last character that can be part of
-    it, with the rest of the name, word or number at either end."""
+def _whole(kind: str, text: str, start: int, end: int, free: int) -> Span:
+    """The span from its first to its last character that can be part of it,
+    with the rest of the name, word or number at either end, but from ``free`` on."""
     inner = str.isalnum if kind == "email" else lambda c: c in "0123456789"
     opening = "" if kind == "email" else "(+"
+    start = max(start, free)
     while start < end and not (inner(text[start]) or text[start] in opening):
         start += 1
     while end > start and not inner(text[end - 1]):
         end -= 1
     if start < end:
-        while start and (text[start - 1] in LOCAL if kind == "email" else inner(text[start - 1]) and inner(text[start])):
+        while start > free and (text[start - 1] in LOCAL if kind == "email" else inner(text[start - 1]) and inner(text[start])):
             start -= 1
         while end < len(text) and inner(text[end]):
             end += 1
@@ -293,13 +294,18 @@ def _added(text: str, exact: dict[str, list[Span]], tagged: list[tuple[str, int,
     added: dict[str, list[Span]] = {kind: [] for kind in KINDS}
     free = near = 0
     for kind, start, end in tagged:
-        start, end = _whole(kind, text, start, end)
+        if end <= free:
+            continue
+        start, end = _whole(kind, text, start, end, free)
+        free = max(free, end)
         while near < len(taken) and taken[near][1] <= start:
             near += 1
-        touched = any(b > start for a, b in takewhile(lambda span: span[0] < end, islice(taken, near, None)))
-        if start >= free and not touched and _plausible(kind, text[start:end]):
+        place, touched = near, False
+        while place < len(taken) and taken[place][0] < end and not touched:
+            touched = taken[place][1] > start
+            place += 1
+        if not touched and _plausible(kind, text[start:end]):
             added[kind].append((start, end))
-            free = end
     return added
 
 
