@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwatch.session import scratch_path
 
 BATCH_ROWS = 1000
+# Readers hold a row group of a stored table whole, so that of rows of several MB is kept small.
+GROUP_BYTES = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,5 +46,6 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     """The table written to the shared checkpoint folder and read back, so that
     later steps neither repeat its work nor depend on any executor."""
     path = scratch_path(table.sparkSession, purpose)
-    table.write.parquet(path)
+    # The writer looks at a row group's size after each row; by default it first takes a hundred.
+    table.write.option("parquet.block.size", GROUP_BYTES).option("parquet.page.size.row.check.min", 1).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

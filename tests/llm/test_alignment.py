@@ -1,14 +1,16 @@
 """The comparison of two vocabularies against a plain version, on made-up texts."""
 
+import glob
 import hashlib
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from cellwatch.llm import alignment
+from cellwatch.llm import alignment, tables
 from cellwatch.llm.tokens import default_vocabulary
 
 WORDS = "river stone étés walking über greenish light seventeen moved thandble cloud ñandú 1234567 x==y ththsh$$$".split()
@@ -96,3 +98,14 @@ def test_no_documents_and_only_empty_ones(spark):
         result = alignment.compare_vocabularies(spark.createDataFrame(rows, schema), default_vocabulary(),
                                                 alignment.default_pieces())
         assert sorted(map(tuple, result.collect()), key=str) == sorted([(i, 0, 0, 0, 0, 0, 0, "") for i, _ in rows], key=str)
+
+
+def test_stored_tables_of_large_rows_are_read_in_small_groups(spark):
+    wide = spark.range(0, 90, 1, 1).selectExpr(
+        "id", "array_join(transform(sequence(1, 32768), i -> md5(string(id * 32768 + i))), '') AS text")
+    table = tables.stored(wide, "wide")
+    (folder,) = {path.rsplit("/", 1)[0].removeprefix("file://") for path in table.inputFiles()}
+    files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{folder}/*.parquet")]
+    sizes = [file.row_group(i).total_byte_size for file in files for i in range(file.num_row_groups)]
+    assert sum(sizes) > 90 << 20 and max(sizes) <= 3 * tables.GROUP_BYTES
+    assert table.exceptAll(wide).isEmpty() and table.count() == 90
