@@ -48,13 +48,17 @@ def prediction_intervals_frame(scores: DataFrame, readings: DataFrame) -> DataFr
     smaller = Window.partitionBy(*group, "day").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     cells = (cells.withColumn("before", F.coalesce(F.sum("pairs").over(smaller), F.lit(0)))
              .where("before < wanted AND wanted <= before + pairs"))
-    ranked = (errors.withColumnRenamed("day", "earlier_day").join(cells.drop("pairs"), [*group, "stretch"])
-              .where("earlier_day < day").withColumn(
-                  "rank", F.row_number().over(Window.partitionBy(*group, "day").orderBy("error"))))
-    margins = ranked.where("rank = wanted - before").select(*group, "day", F.col("error").alias("half_width"))
+    # Cells and margins have a row per day at most. Without the hint, Spark may send the
+    # errors to all tasks instead, as they take little room on disk.
+    sizes = errors.groupBy(*group, "stretch", "error", F.col("day").alias("earlier_day")).agg(F.count("*").alias("equal"))
+    reached = F.sum("equal").over(Window.partitionBy(*group, "day").orderBy("error"))
+    margins = (sizes.join(F.broadcast(cells.drop("pairs")), [*group, "stretch"]).where("earlier_day < day")
+               .groupBy(*group, "day", "wanted", "before", "error").agg(F.sum("equal").alias("equal"))
+               .withColumn("reached", reached).where("reached >= wanted - before")
+               .groupBy(*group, "day").agg(F.min("error").alias("half_width")))
 
     days = days.join(margins, [*group, "day"], "left")
-    covered = (errors.join(margins, [*group, "day"]).groupBy(*group, "day")
+    covered = (errors.join(F.broadcast(margins), [*group, "day"]).groupBy(*group, "day")
                .agg(F.count_if(F.col("error") <= F.col("half_width")).alias("covered")))
     return days.join(covered, [*group, "day"], "left").select(
         *group, "day", "pairs", "calibration_pairs", "half_width", "covered")

@@ -68,3 +68,9 @@ def test_margins_of_a_growing_history(spark):
                                   None if margin is None else sum(error <= margin for error in today))
         known += today
     assert len(known) == 30
+
+
+def test_errors_are_never_sent_whole_to_every_task(spark, sf_tiny):
+    """However small the errors are on disk, it is the few cells and margins that are copied."""
+    plan = reliability.prediction_intervals(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rightHint=(strategy=broadcast)") >= 2
