@@ -44,7 +44,8 @@ def test_a_repeated_run_writes_nothing(spark, sf_tiny, scratch_dir):
 def test_exported_training_lines(spark, request, which):
     data_dir = request.getfixturevalue(which)
     lines = storage.training_export(spark, data_dir)
-    assert_same(lines.drop("sample_id"), oracle_frame(data_dir, "training_export"))
+    # Line numbers have gaps, so only their order is fixed.
+    assert_same(lines.drop("sample_id"), oracle_frame(data_dir, "training_export").drop(columns="sample_id"))
     later = F.lag("sample_id").over(Window.partitionBy("battery_id").orderBy("recorded_at"))
     assert lines.select((F.col("sample_id") > later).alias("rises")).where("NOT rises").isEmpty()
     assert lines.select("sample_id").distinct().count() == lines.count()
